@@ -1,0 +1,71 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A lookup join (many rows per key on the left, at most one on the right) puts
+every row of a key in the same shuffle partition. When one vertex is on a
+third of all edges, that partition is a third of the join. Here keys whose
+row count exceeds ``rows_per_salt`` are *salted*: their left rows are spread
+over ``ceil(count / rows_per_salt)`` sub-keys by a hash of the row, and their
+one right row is copied once per sub-key.
+
+The hot-key table is broadcast. Its size is proven small: with N left rows
+there can be at most ``N / rows_per_salt`` keys above the threshold, and the
+right-side copies add at most ``N / rows_per_salt`` rows in total. The salt
+is a hash of the row, not a random number, so a retried task sends every row
+to the same place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Rows of one key per shuffle partition above which the key is split.
+DEFAULT_ROWS_PER_SALT = 1 << 20
+
+
+def hot_keys(key_counts: DataFrame, key: str, count_col: str, rows_per_salt: int) -> DataFrame:
+    """Keys with more than ``rows_per_salt`` rows and the number of sub-keys for each."""
+    return key_counts.where(F.col(count_col) > F.lit(int(rows_per_salt))).select(
+        F.col(key).alias("_hot_key"),
+        F.ceil(F.col(count_col) / F.lit(int(rows_per_salt))).cast("int").alias("_salts"),
+    )
+
+
+def lookup_join(
+    left: DataFrame,
+    left_key: str,
+    right: DataFrame,
+    right_key: str,
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+    count_col: str = "count",
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
+) -> DataFrame:
+    """Join ``left`` to ``right`` (at most one row per key) on ``left_key = right_key``.
+
+    ``key_counts`` gives rows per key of ``left`` (or an upper bound, such as
+    a vertex degree) in ``count_col``; when omitted it is computed. ``how`` is
+    ``inner`` or ``left``. The result has the columns of both sides, with
+    ``right_key`` dropped.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    if key_counts is None:
+        key_counts = left.groupBy(F.col(left_key).alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
+        hot = hot_keys(key_counts, "_k", "_c", rows_per_salt)
+    else:
+        hot = hot_keys(key_counts, key_counts.columns[0], count_col, rows_per_salt)
+    hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = (
+        left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
+        .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts"))))
+        .drop("_hot_key", "_salts")
+    )
+    salted_right = (
+        right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
+        .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+        .drop("_hot_key", "_salts")
+    )
+    cond = (F.col(left_key) == F.col(right_key)) & (F.col("_salt") == F.col("_rsalt"))
+    return salted_left.join(salted_right, cond, how).drop("_salt", "_rsalt", right_key)
