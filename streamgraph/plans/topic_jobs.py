@@ -19,7 +19,7 @@ from streamgraph.functions import concat_text, contains_literal, split_keep_lead
 from streamgraph.operators.aggregates import sampled_match_estimate, token_counts
 from streamgraph.operators.records import distinct_records, filter_contains, rewrite_values
 from streamgraph.sinks.files import save_json_lines
-from streamgraph.sources.tables import RECORD_SCHEMA
+from streamgraph.sources.tables import RECORD_SCHEMA, table_path
 from streamgraph.sources.topics import FileTopic, read_offset_range, read_records
 
 METRICS = "ops.metrics"
@@ -28,8 +28,9 @@ READINGS = "sensor.readings"
 
 
 def topic_dump(data_dir: str, table: str, topic: str | None) -> FileTopic:
-    """The file topic for a dump table ``<table>.parquet`` in ``data_dir``."""
-    return FileTopic(folder=data_dir, topic=topic, glob=f"{table}.parquet")
+    """The file topic for a dump table ``<table>.parquet`` (a file or a folder of
+    Parquet files) in ``data_dir``."""
+    return FileTopic(folder=table_path(data_dir, table), topic=topic)
 
 
 RECORD_COLUMNS = RECORD_SCHEMA.fieldNames()
