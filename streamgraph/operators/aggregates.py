@@ -74,7 +74,7 @@ def sampled_match_estimate(
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     kept = records.select(*RECORD_ID, column).where(uniform_draw(seed, *RECORD_ID) < F.lit(fraction))
-    kept = kept.dropDuplicates(RECORD_ID)
+    kept = kept.distinct()
     return kept.agg(
         F.count(F.lit(1)).alias("sampled"),
         F.count_if(contains_literal(F.col(column), term)).alias("matches"),

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgraph.functions import format_stamp, parse_strict_long, split_keep_leading
-from streamgraph.operators.scans import DEFAULT_CHUNK_OFFSETS, dense_index, next_in_key, running_count, running_min
+from streamgraph.operators.scans import DEFAULT_CHUNK_OFFSETS, dense_index, next_in_key, running_aggregates, running_min
+from streamgraph.operators.skew import lookup_join
 
 # Reasons a reading is rejected, in the order they are checked.
 REJECT_REASONS = ("null_key", "null_value", "bad_number", "no_tag")
@@ -166,9 +167,13 @@ def minimum_text_protocol(
     ``clock`` names the column whose time stamps a winner (the record
     timestamp by default, for reproducible output); None uses the current time.
 
-    The fold is not evaluated record by record: the error point of each key is
-    where a reading fails to parse or a tagless reading would win, found with
-    the running minimum, and the final text is assembled from that point.
+    The fold is not evaluated record by record. One two-level scan gives, per
+    record, the running minimum with and without it, the previous record's
+    stamp, the key's first record and the record's position; a record is the
+    error point when it fails to parse, the first value failed to, or a
+    tagless reading wins. One aggregate per key then finds the error point
+    and the last stamped state, and only the records from the error point on
+    are joined back to build the nested text (per chunk, then per key).
     Columns: key, state, records (number of values folded), error (whether
     the key ended in the error state).
     """
@@ -176,37 +181,40 @@ def minimum_text_protocol(
     stamp_col = F.col(clock) if clock else F.current_timestamp()
     r = r.withColumn("_stamp", format_stamp(stamp_col))
     valid = F.when(F.col("n").isNotNull(), _reading_struct())
-    r = running_min(r, "key", valid, "m", chunk_offsets=chunk_offsets)
-    r = running_count(r, "key", out="i", chunk_offsets=chunk_offsets)
-
-    first = r.where(F.col("i") == 1).select(
-        "key", F.col("value").alias("first_value"), F.col("n").isNull().alias("first_bad")
+    r = running_aggregates(
+        r,
+        "key",
+        [
+            ("m", "min", valid, True),
+            ("m_before", "min", valid, False),
+            ("prev", "max", F.struct("partition", "offset", "_stamp"), False),
+            ("first", "min", F.struct("partition", "offset", F.col("n").isNull().alias("bad"), "value"), True),
+            ("i", "count", None, True),
+        ],
+        chunk_offsets=chunk_offsets,
     )
-    r = r.join(first, "key")
     is_error = (F.col("i") >= 2) & (
-        F.col("n").isNull() | F.col("first_bad") | F.col("m").isNull() | F.col("m.tag").isNull()
+        F.col("n").isNull() | F.col("first.bad") | F.col("m").isNull() | F.col("m.tag").isNull()
     )
-    r = r.withColumn("_err", is_error).withColumn(
-        "_stamped",
-        F.concat(F.col("m.n").cast("string"), F.lit("_"), F.col("m.tag"), F.lit("_end:"), F.col("_stamp")),
+    stamped = F.concat(F.col("m.n").cast("string"), F.lit("_"), F.col("m.tag"), F.lit("_end:"), F.col("_stamp"))
+    before = F.when(F.col("i") == 2, F.col("first.value")).otherwise(
+        F.concat(F.col("m_before.n").cast("string"), F.lit("_"), F.col("m_before.tag"), F.lit("_end:"), F.col("prev._stamp"))
     )
-
     summary = r.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"),
-        F.max(F.struct("partition", "offset", "_stamped")).alias("last"),
-        F.min(F.when(F.col("_err"), F.col("i"))).alias("e"),
-        F.first("first_value").alias("first_value"),
+        F.max(F.struct("partition", "offset", stamped.alias("s"))).alias("last"),
+        F.min(F.when(is_error, F.struct("partition", "offset", "i", before.alias("b")))).alias("e"),
+        F.min("first").alias("first"),
     )
-    # State just before the error point: the raw first value, or the stamped
-    # minimum of the row before.
-    before = r.select("key", (F.col("i") + 1).alias("e"), F.col("_stamped").alias("before_error"))
-    with_base = summary.join(before, ["key", "e"], "left")
 
     # Every value from the error point on, in record order, each preceded by
     # the join text; built per chunk, then per key.
-    tail = r.join(summary.select("key", "e").where(F.col("e").isNotNull()), "key").where(
-        F.col("i") >= F.col("e")
+    errors = summary.where(F.col("e").isNotNull()).select(
+        F.col("key").alias("e_key"), F.col("e.partition").alias("e_partition"), F.col("e.offset").alias("e_offset")
     )
+    counts = summary.select("key", F.col("records").alias("count"))
+    tail = lookup_join(r.select("key", "partition", "offset", "value"), "key", errors, "e_key", "inner", counts)
+    tail = tail.where(F.struct("partition", "offset") >= F.struct("e_partition", "e_offset"))
     tail = tail.withColumn("_chunk", F.floor(F.col("offset") / F.lit(int(chunk_offsets))).cast("long"))
     chunk_text = tail.groupBy("key", "partition", "_chunk").agg(
         F.expr(f"listagg(concat('{ERROR_JOIN}', value), '') WITHIN GROUP (ORDER BY offset)").alias("t")
@@ -214,14 +222,13 @@ def minimum_text_protocol(
     key_text = chunk_text.groupBy("key").agg(
         F.expr("listagg(t, '') WITHIN GROUP (ORDER BY partition, _chunk)").alias("tail")
     )
-    out = with_base.join(key_text, "key", "left")
-    base = F.when(F.col("e") == 2, F.col("first_value")).otherwise(F.col("before_error"))
+    out = summary.join(key_text, "key", "left")
     error_text = F.concat(
-        F.repeat(F.lit(ERROR_HEAD), (F.col("records") - F.col("e") + 1).cast("int")), base, F.col("tail")
+        F.repeat(F.lit(ERROR_HEAD), (F.col("records") - F.col("e.i") + 1).cast("int")), F.col("e.b"), F.col("tail")
     )
     state = (
         F.when(F.col("e").isNotNull(), error_text)
-        .when(F.col("records") == 1, F.col("first_value"))
-        .otherwise(F.col("last._stamped"))
+        .when(F.col("records") == 1, F.col("first.value"))
+        .otherwise(F.col("last.s"))
     )
     return out.select("key", state.alias("state"), "records", F.col("e").isNotNull().alias("error"))

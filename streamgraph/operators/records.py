@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgraph.functions import contains_literal, lower_unicode, replace_all, split_keep_leading
+from streamgraph.functions import lower_unicode, replace_all, split_keep_leading
 from streamgraph.sources.tables import RECORD_ID
 
 
@@ -18,20 +18,31 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """One row per record: drop re-delivered copies sharing topic, partition and offset.
 
     ``columns`` narrows the result first (the identity columns are always
-    kept for the de-duplication), so only what later steps use is shuffled.
-    The shuffle is hashed on the record identity, which spreads evenly however
-    skewed the record keys are. On a stream the seen identities are kept in
-    the state store.
+    kept), so only what later steps use is shuffled. Copies of a record are
+    equal in every column, so this is a hash aggregate over the kept columns,
+    combined on the map side; it is hashed on columns that include the record
+    identity, so it spreads evenly however skewed the record keys are.
+    """
+    keep = list(dict.fromkeys(list(columns if columns is not None else df.columns) + RECORD_ID))
+    return df.select(*keep).distinct()
+
+
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Keep the first row seen per record identity, even if copies differ.
+
+    On a stream the seen identities are kept in the state store, so a copy
+    arriving in a later micro-batch is still dropped.
     """
-    if columns is not None:
-        keep = list(dict.fromkeys(list(columns) + RECORD_ID))
-        df = df.select(*keep)
     return df.dropDuplicates(RECORD_ID)
 
 
 def filter_contains(df: DataFrame, term: str, column: str = "value") -> DataFrame:
-    """Rows whose ``column`` holds ``term`` as a literal, case-sensitive substring."""
-    return df.where(contains_literal(F.col(column), term))
+    """Rows whose ``column`` holds ``term`` as a literal, case-sensitive substring.
+
+    NULL values do not match. The predicate is a plain ``contains`` so the
+    Parquet reader receives it as a pushed filter.
+    """
+    return df.where(F.col(column).contains(F.lit(term)))
 
 
 def filter_topic(df: DataFrame, topic: str | None) -> DataFrame:

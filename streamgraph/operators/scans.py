@@ -30,34 +30,78 @@ def _with_chunk(df: DataFrame, offset_col: str, chunk_offsets: int) -> DataFrame
     return df.withColumn("_chunk", F.floor(F.col(offset_col) / F.lit(int(chunk_offsets))).cast("long"))
 
 
-def running_count(
+_PRIOR = {"min": F.min, "max": F.max, "count": F.sum, "sum": F.sum}
+
+
+def running_aggregates(
     df: DataFrame,
     key: str,
+    specs: list[tuple],
     partition_col: str = "partition",
     offset_col: str = "offset",
     tiebreak: list[str] | None = None,
-    out: str = "running_count",
     chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
 ) -> DataFrame:
-    """Add ``out``: rows of the same ``key`` at or before this one, ordered by
-    ``partition_col``, ``offset_col`` and then ``tiebreak`` columns (the first is 1).
+    """Add several running aggregates per ``key`` in one two-level scan.
 
-    Rows are expected to be unique in that order within a key.
+    Rows are ordered by ``partition_col``, ``offset_col`` and then ``tiebreak``
+    columns, and are expected to be unique in that order within a key. Each
+    spec is ``(out, kind, value, inclusive)``: ``kind`` is ``min``, ``max``,
+    ``sum`` or ``count`` (``value`` ignored); ``inclusive`` says whether the
+    current row counts. NULL values are ignored by ``min``/``max``/``sum``.
     """
     tiebreak = list(tiebreak or [])
     chunked = _with_chunk(df, offset_col, chunk_offsets)
-    per_chunk = chunked.groupBy(key, partition_col, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    for i, (_, kind, value, _) in enumerate(specs):
+        chunked = chunked.withColumn(f"_v{i}", F.lit(1) if kind == "count" else value)
+    chunk_aggs = []
+    for i, (_, kind, _, _) in enumerate(specs):
+        fn = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.count}[kind]
+        chunk_aggs.append(fn(f"_v{i}").alias(f"_c{i}"))
+    per_chunk = chunked.groupBy(key, partition_col, "_chunk").agg(*chunk_aggs)
     before_w = Window.partitionBy(key).orderBy(partition_col, "_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
     prior = per_chunk.select(
-        key, partition_col, "_chunk", F.coalesce(F.sum("_n").over(before_w), F.lit(0)).alias("_before")
+        key,
+        partition_col,
+        "_chunk",
+        *[_PRIOR[kind](f"_c{i}").over(before_w).alias(f"_p{i}") for i, (_, kind, _, _) in enumerate(specs)],
     )
     joined = chunked.join(prior, [key, partition_col, "_chunk"], "inner")
-    in_chunk = Window.partitionBy(key, partition_col, "_chunk").orderBy(offset_col, *tiebreak)
-    return joined.withColumn(out, (F.col("_before") + F.row_number().over(in_chunk)).cast("long")).drop(
-        "_chunk", "_before"
-    )
+    order = Window.partitionBy(key, partition_col, "_chunk").orderBy(offset_col, *tiebreak)
+    incl = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    excl = order.rowsBetween(Window.unboundedPreceding, -1)
+    out = joined
+    for i, (name, kind, _, inclusive) in enumerate(specs):
+        frame = incl if inclusive else excl
+        if kind in ("min", "max"):
+            inner = (F.min if kind == "min" else F.max)(f"_v{i}").over(frame)
+            both = F.least(F.col(f"_p{i}"), inner) if kind == "min" else F.greatest(F.col(f"_p{i}"), inner)
+        else:
+            inner = F.sum(f"_v{i}").over(frame)
+            both = (F.coalesce(F.col(f"_p{i}"), F.lit(0)) + F.coalesce(inner, F.lit(0))).cast("long")
+        out = out.withColumn(name, both)
+    drop = ["_chunk"] + [f"_{t}{i}" for i in range(len(specs)) for t in ("v", "p")]
+    return out.drop(*drop)
+
+
+def running_count(
+    df: DataFrame,
+    key: str,
+    partition_col: str = "partition",
+    offset_col: str = "offset",
+    tiebreak: list[str] | None = None,
+    out: str = "running_count",
+    chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
+) -> DataFrame:
+    """Add ``out``: rows of the same ``key`` at or before this one, ordered by
+    ``partition_col``, ``offset_col`` and then ``tiebreak`` columns (the first is 1).
+
+    Rows are expected to be unique in that order within a key.
+    """
+    spec = [(out, "count", None, True)]
+    return running_aggregates(df, key, spec, partition_col, offset_col, tiebreak, chunk_offsets)
 
 
 def running_min(
@@ -75,21 +119,7 @@ def running_min(
     ``value`` should be a struct whose later fields break ties the way the
     caller wants (for the earliest to win a tie, include the position).
     """
-    chunked = _with_chunk(df, offset_col, chunk_offsets).withColumn("_v", value)
-    per_chunk = chunked.groupBy(key, partition_col, "_chunk").agg(F.min("_v").alias("_m"))
-    before_w = Window.partitionBy(key).orderBy(partition_col, "_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prior = per_chunk.select(key, partition_col, "_chunk", F.min("_m").over(before_w).alias("_before"))
-    joined = chunked.join(prior, [key, partition_col, "_chunk"], "inner")
-    in_chunk = (
-        Window.partitionBy(key, partition_col, "_chunk")
-        .orderBy(offset_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = F.min("_v").over(in_chunk)
-    combined = F.when(F.col("_before").isNull(), running).otherwise(F.least(F.col("_before"), running))
-    return joined.withColumn(out, combined).drop("_chunk", "_before", "_v")
+    return running_aggregates(df, key, [(out, "min", value, True)], partition_col, offset_col, None, chunk_offsets)
 
 
 def dense_index(df: DataFrame, column: str, out: str = "idx", block: int = 3600) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgraph.functions import concat_text, contains_literal, split_keep_leading
+from streamgraph.functions import concat_text, split_keep_leading
 from streamgraph.operators.aggregates import sampled_match_estimate, token_counts
 from streamgraph.operators.records import distinct_records, filter_contains, rewrite_values
 from streamgraph.sinks.files import save_json_lines
@@ -161,7 +161,7 @@ def record_count_by_key(spark: SparkSession, data_dir: str, topic: str = METRICS
 
 def grep_records(records: DataFrame, term: str) -> DataFrame:
     """Records whose value contains ``term``; NULL values never match."""
-    return records.where(contains_literal(F.col("value"), term)).select(*RECORD_COLUMNS)
+    return filter_contains(records, term).select(*RECORD_COLUMNS)
 
 
 def stream_grep_preview(spark: SparkSession, data_dir: str, topic: str = METRICS, term: str = "job-sm") -> DataFrame:
@@ -182,10 +182,9 @@ def rewrite_for_publish(
 
 def stream_rewrite_publish(spark: SparkSession, data_dir: str, topic: str = METRICS) -> DataFrame:
     """The rewritten records the rewrite stream publishes."""
-    recs = distinct_records(
-        read_records(spark, topic_dump(data_dir, "metric_records", topic)), ["partition", "offset", "value"]
-    )
-    return rewrite_for_publish(recs)
+    recs = read_records(spark, topic_dump(data_dir, "metric_records", topic))
+    kept = distinct_records(filter_contains(recs, "job-sm"), ["partition", "offset", "value"])
+    return rewrite_for_publish(kept)
 
 
 def add_suffix(records: DataFrame, suffix: str = " TEST") -> DataFrame:
