@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgraph.operators.skew import DEFAULT_ROWS_PER_SALT, lookup_join
+from streamgraph.session import materialize
 
 #: Attributes given to an edge endpoint that has no vertex row.
 DEFAULT_VERTEX = {"name": "John Doe", "position": "Missing"}
@@ -184,7 +185,10 @@ def triangles(edges: DataFrame, rows_per_salt: int = DEFAULT_ROWS_PER_SALT) -> D
     arrays, so no pair of neighbours is ever listed. Each triangle is found
     exactly once, at its two lowest-ranked corners.
     """
-    simple = simple_undirected_edges(edges)
+    # The simple edges and their orientation are each read several times
+    # below; they are written once as tables so no branch re-derives them
+    # from the raw edges.
+    simple = materialize(simple_undirected_edges(edges), "simple_edges")
     deg = (
         simple.select(F.explode(F.array("u", "v")).alias("vid"))
         .groupBy("vid")
@@ -197,6 +201,7 @@ def triangles(edges: DataFrame, rows_per_salt: int = DEFAULT_ROWS_PER_SALT) -> D
         F.when(F.col("ru") < F.col("rv"), F.col("u")).otherwise(F.col("v")).alias("a"),
         F.when(F.col("ru") < F.col("rv"), F.col("v")).otherwise(F.col("u")).alias("b"),
     )
+    oriented = materialize(oriented, "oriented_edges")
     out_sets = oriented.groupBy("a").agg(F.collect_list("b").alias("out"))
     head_counts = oriented.groupBy(F.col("b").alias("vid")).agg(F.count(F.lit(1)).alias("count"))
     with_a = oriented.join(out_sets.withColumnRenamed("out", "out_a"), "a")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC for record timestamps, adaptive query
@@ -31,3 +33,22 @@ def build_session(app_name: str = "streamgraph", master: str | None = None, conf
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and
+    return a DataFrame reading it back.
+
+    Used for intermediates that a plan reads several times: later steps read
+    the written table instead of re-deriving it from the raw input in every
+    branch, and the lineage is cut, so a lost executor costs a re-read, not a
+    recomputation. Each call writes a new folder.
+    """
+    import uuid
+
+    root = checkpoint_root(df.sparkSession)
+    if not root:
+        raise ValueError("no checkpoint folder: set spark.checkpoint.dir")
+    path = os.path.join(root, "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
