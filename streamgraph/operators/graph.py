@@ -56,6 +56,11 @@ def build_vertices(vertices: DataFrame, edges: DataFrame, defaults: dict | None
     return joined.select("id", *cols, is_default.alias("is_default"))
 
 
+def filter_vertices(vertices: DataFrame, attr: str, value) -> DataFrame:
+    """Vertices whose attribute equals ``value`` exactly (NULL never matches)."""
+    return vertices.where(F.col(attr) == F.lit(value))
+
+
 def canonical_edges(edges: DataFrame) -> DataFrame:
     """Orient every edge from its smaller to its larger endpoint; keep everything else."""
     rest = [c for c in edges.columns if c not in ("src", "dst")]

@@ -110,6 +110,20 @@ def parse_edge_list_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges
 
 
+def edge_list_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edge-list lines the parser rejects (``line``): the quarantine of
+    :func:`parse_edge_list_file`, so broken input can be counted and fixed."""
+    _, rejected = parse_edge_lines(read_table(spark, data_dir, "follow_lines").select("value"))
+    return rejected
+
+
+def user_file_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user-file lines the parser rejects (``line``): the quarantine of
+    :func:`parse_user_file`."""
+    _, rejected = parse_user_lines(read_table(spark, data_dir, "user_lines").select("value"))
+    return rejected
+
+
 def parse_user_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, name`` per accepted user line."""
     users, _ = parse_user_lines(read_table(spark, data_dir, "user_lines").select("value"))

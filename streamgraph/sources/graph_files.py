@@ -34,11 +34,16 @@ def classify_edge_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     return lines.select("*", status.alias("status"), src.alias("src"), dst.alias("dst"))
 
 
-def parse_edge_lines(lines: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
+def parse_edge_lines(
+    lines: DataFrame, column: str = "value", canonical: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """``(edges, rejected)``: one ``(src, dst)`` row per accepted line (repeats
-    and self-loops kept), and the rejected lines with their text."""
+    and self-loops kept), and the rejected lines with their text. With
+    ``canonical`` every edge is oriented from its smaller to its larger id."""
     c = classify_edge_lines(lines, column)
     edges = c.where(F.col("status") == "accepted").select("src", "dst")
+    if canonical:
+        edges = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     rejected = c.where(F.col("status") == "rejected").select(F.col(column).alias("line"))
     return edges, rejected
 
