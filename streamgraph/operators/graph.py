@@ -119,7 +119,9 @@ def triplets(
     """One row per edge with both endpoints' attributes: ``src, src_<a>..., <edge
     attrs>, dst, dst_<a>...``. ``vertices`` must hold every endpoint."""
     attrs = [c for c in vertices.columns if c not in ("id", "is_default")]
-    counts = _end_counts(edges) if key_counts is None else key_counts
+    # Each is read by both endpoint lookups; write each once.
+    vertices = materialize(vertices, "vertices")
+    counts = materialize(_end_counts(edges) if key_counts is None else key_counts, "end_counts")
     with_src = lookup_join(edges, "src", _prefixed(vertices, "src", attrs), "src_vid", "inner", counts, "count", rows_per_salt)
     with_dst = lookup_join(with_src, "dst", _prefixed(vertices, "dst", attrs), "dst_vid", "inner", counts, "count", rows_per_salt)
     edge_attrs = [c for c in edges.columns if c not in ("src", "dst")]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamgraph.functions import format_stamp, parse_strict_long, split_keep_leading
 from streamgraph.operators.scans import DEFAULT_CHUNK_OFFSETS, dense_index, next_in_key, running_aggregates, running_min
 from streamgraph.operators.skew import lookup_join
+from streamgraph.session import materialize
 
 # Reasons a reading is rejected, in the order they are checked.
 REJECT_REASONS = ("null_key", "null_value", "bad_number", "no_tag")
@@ -118,7 +119,9 @@ def latest_snapshots(
     per_bucket = keyed.groupBy("key", bucket.alias("bucket")).agg(
         F.max(F.struct("partition", "offset", "value")).alias("l")
     )
-    ticks = dense_index(per_bucket.select("bucket").distinct(), "bucket", "idx")
+    # Both are read by several steps below; write each once.
+    per_bucket = materialize(per_bucket, "key_buckets")
+    ticks = materialize(dense_index(per_bucket.select("bucket").distinct(), "bucket", "idx"), "ticks")
     n_ticks = ticks.agg(F.count(F.lit(1)).alias("n"))
     runs = (
         per_bucket.join(ticks, "bucket")
@@ -193,6 +196,8 @@ def minimum_text_protocol(
         ],
         chunk_offsets=chunk_offsets,
     )
+    # The scanned records feed both the per-key summary and the error tails.
+    r = materialize(r, "protocol_scan")
     is_error = (F.col("i") >= 2) & (
         F.col("n").isNull() | F.col("first.bad") | F.col("m").isNull() | F.col("m.tag").isNull()
     )

@@ -42,13 +42,14 @@ def materialize(df, name: str):
     Used for intermediates that a plan reads several times: later steps read
     the written table instead of re-deriving it from the raw input in every
     branch, and the lineage is cut, so a lost executor costs a re-read, not a
-    recomputation. Each call writes a new folder.
+    recomputation. Each call writes a new folder. Without a checkpoint
+    folder the plan is returned as is (each branch then derives it again).
     """
     import uuid
 
     root = checkpoint_root(df.sparkSession)
     if not root:
-        raise ValueError("no checkpoint folder: set spark.checkpoint.dir")
+        return df
     path = os.path.join(root, "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
