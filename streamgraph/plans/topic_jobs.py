@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from streamgraph.functions import concat_text, split_keep_leading
 from streamgraph.operators.aggregates import sampled_match_estimate, token_counts
 from streamgraph.operators.records import distinct_records, filter_contains, rewrite_values
+from streamgraph.operators.scans import running_aggregates
 from streamgraph.sinks.files import save_json_lines
 from streamgraph.sources.tables import RECORD_SCHEMA, table_path
 from streamgraph.sources.topics import FileTopic, read_offset_range, read_records
@@ -207,3 +208,36 @@ def stream_prefix_keyless_resumable(spark: SparkSession, data_dir: str, topic: s
     """Every chat record prefixed with ``Do it `` and published without a key."""
     recs = distinct_records(read_records(spark, topic_dump(data_dir, "chat_records", topic)), ["value"])
     return add_prefix_keyless(recs)
+
+
+def lateness_by_partition(records: DataFrame) -> DataFrame:
+    """Per topic partition, how many records arrived late and by how much.
+
+    A record is late when its timestamp is before the latest timestamp of
+    the lower offsets of its partition; its lateness is that difference.
+    ``records`` must hold each record once. The running maximum is a
+    two-level scan over offset chunks, since one partition is a large share
+    of a topic. Columns: ``topic, partition, records, late_records,
+    max_lateness_seconds``.
+    """
+    keyed = records.select(
+        F.concat_ws("/", "topic", F.col("partition").cast("string")).alias("_tp"),
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+    )
+    scanned = running_aggregates(keyed, "_tp", [("_before", "max", F.col("timestamp"), False)])
+    lateness = F.unix_micros(F.col("_before")) - F.unix_micros(F.col("timestamp"))
+    flagged = scanned.select("topic", "partition", F.when(lateness > 0, lateness).alias("_late_us"))
+    return flagged.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("_late_us").alias("late_records"),
+        (F.coalesce(F.max("_late_us"), F.lit(0)) / F.lit(1_000_000.0)).alias("max_lateness_seconds"),
+    )
+
+
+def late_records_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-arrival profile of every partition of the metrics dump."""
+    recs = distinct_records(read_records(spark, topic_dump(data_dir, "metric_records", None)), ["timestamp"])
+    return lateness_by_partition(recs)

@@ -176,3 +176,41 @@ def test_latest_keeps_null_value(spark):
     df = spark.createDataFrame([(k, v, "t", p, o, T0) for k, v, p, o in rows], RECORD_SCHEMA)
     got = {r.key: r.value for r in latest_by_key(df).collect()}
     assert got == {"a": None, "b": "4"}
+
+
+def test_running_aggregates_match_brute_force(spark):
+    import random
+
+    from streamgraph.operators.scans import running_aggregates
+
+    rng = random.Random(7)
+    rows = []
+    for off in range(0, 4000, 3):
+        key = "hot" if rng.random() < 0.4 else f"k{rng.randrange(9)}"
+        val = rng.choice([None, rng.randrange(-50, 50)])
+        rows.append((key, rng.randrange(3), off, val))
+    df = spark.createDataFrame(rows, "key string, partition int, offset long, v long")
+    specs = [
+        ("mx_in", "max", F.col("v"), True),
+        ("mx_ex", "max", F.col("v"), False),
+        ("mn_ex", "min", F.col("v"), False),
+        ("sm_in", "sum", F.col("v"), True),
+        ("n_ex", "count", None, False),
+    ]
+    for chunk in (1 << 20, 10):
+        got = {(r.partition, r.offset): (r.mx_in, r.mx_ex, r.mn_ex, r.sm_in, r.n_ex)
+               for r in running_aggregates(df, "key", specs, chunk_offsets=chunk).collect()}
+        seen = defaultdict(list)
+        want = {}
+        for key, part, off, val in sorted(rows, key=lambda r: (r[1], r[2])):
+            before = [x for x in seen[key] if x is not None]
+            now = before + ([val] if val is not None else [])
+            want[(part, off)] = (
+                max(now) if now else None,
+                max(before) if before else None,
+                min(before) if before else None,
+                sum(now),
+                len(seen[key]),
+            )
+            seen[key].append(val)
+        assert got == want
