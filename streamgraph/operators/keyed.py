@@ -9,7 +9,7 @@ records in time, they never decide which record is later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgraph.functions import format_stamp, parse_strict_long, split_keep_leading
@@ -94,7 +94,7 @@ def latest_as_of(records: DataFrame, as_of) -> DataFrame:
 
     The timestamp filter reaches the Parquet scan.
     """
-    ts = F.lit(as_of).cast("timestamp") if not hasattr(as_of, "_jc") else as_of
+    ts = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     return latest_by_key(records.where(F.col("timestamp") <= ts))
 
 
