@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamgraph.functions import concat_text
 from streamgraph.operators import graph as G
+from streamgraph.operators.skew import lookup_join
 from streamgraph.sinks.files import write_quarantine
 from streamgraph.sources.graph_files import parse_edge_lines, parse_user_lines
 from streamgraph.sources.tables import read_table
@@ -145,11 +146,11 @@ def triangles_by_user(users: DataFrame, counts: DataFrame) -> DataFrame:
     """Inner join of user lines with per-vertex triangle counts: ``user_id, name, triangles``.
 
     Names are not unique and are never merged: every accepted user line whose
-    id is a vertex gives one row.
+    id is a vertex gives one row. ``counts`` has one row per id, so this is a
+    lookup join, salted for ids repeated on very many user lines.
     """
-    return users.join(counts.withColumnRenamed("id", "user_id"), "user_id", "inner").select(
-        "user_id", "name", "triangles"
-    )
+    looked_up = lookup_join(users, "user_id", counts.withColumnRenamed("id", "c_id"), "c_id", "inner")
+    return looked_up.select("user_id", "name", "triangles")
 
 
 def triangle_count_by_user_name(spark: SparkSession, data_dir: str) -> DataFrame:
