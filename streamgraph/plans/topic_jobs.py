@@ -69,14 +69,20 @@ def offset_range_grep_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_range_grep(spark, data_dir)
 
 
-def run_offset_range_grep_dump(spark: SparkSession, src, output_path: str, **params) -> DataFrame:
+def run_offset_range_grep_dump(
+    spark: SparkSession,
+    src,
+    output_path: str,
+    topic: str = METRICS,
+    partition: int = 0,
+    start: int = 14813580,
+    end: int = 14813610,
+    term: str = "job-sm",
+) -> DataFrame:
     """Read an offset range of a topic, keep records containing a term and save
     them as JSON lines to a new folder (failing if it exists)."""
-    topic = params.get("topic", METRICS)
-    rng = read_offset_range(
-        spark, src, topic, params.get("partition", 0), params.get("start", 14813580), params.get("end", 14813610)
-    )
-    matches = distinct_records(filter_contains(rng, params.get("term", "job-sm"))).select(*RECORD_COLUMNS)
+    rng = read_offset_range(spark, src, topic, partition, start, end)
+    matches = distinct_records(filter_contains(rng, term)).select(*RECORD_COLUMNS)
     save_json_lines(matches, output_path)
     return matches
 

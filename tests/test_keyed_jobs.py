@@ -214,3 +214,18 @@ def test_running_aggregates_match_brute_force(spark):
             )
             seen[key].append(val)
         assert got == want
+
+
+def test_histories_do_not_depend_on_input_partitioning(spark, sf001):
+    recs = distinct_records(
+        spark.read.parquet(os.path.join(sf001, "reading_records.parquet")).where(F.col("topic") == "sensor.readings")
+    )
+    a = Counter(tuple(r) for r in minimum_history(valid_readings(recs)).collect())
+    b = Counter(tuple(r) for r in minimum_history(valid_readings(recs.repartition(13, "offset"))).collect())
+    assert a == b
+    chat = distinct_records(
+        spark.read.parquet(os.path.join(sf001, "chat_records.parquet")).where(F.col("topic") == "chat.lines")
+    )
+    c = Counter(tuple(r) for r in word_occurrence_history(chat).collect())
+    d = Counter(tuple(r) for r in word_occurrence_history(chat.repartition(7)).collect())
+    assert c == d

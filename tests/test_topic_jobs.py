@@ -108,3 +108,11 @@ def test_kafka_batch_options_bound_one_partition():
     assert json.loads(opts["assign"]) == {"ops.metrics": [0]}
     assert json.loads(opts["startingOffsets"]) == {"ops.metrics": {"0": 14813580}}
     assert json.loads(opts["endingOffsets"]) == {"ops.metrics": {"0": 14813610}}
+
+
+def test_kafka_stream_options():
+    from streamgraph.sources.topics import kafka_stream_options
+
+    opts = kafka_stream_options(KafkaTopic("b:9092", "chat.lines", {"kafka.security.protocol": "SSL"}), "latest")
+    assert opts["subscribe"] == "chat.lines" and opts["startingOffsets"] == "latest"
+    assert opts["kafka.bootstrap.servers"] == "b:9092" and opts["kafka.security.protocol"] == "SSL"
