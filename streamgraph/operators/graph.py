@@ -100,59 +100,86 @@ def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return out.select("id", ind.alias("in_degree"), outd.alias("out_degree"), (ind + outd).alias("degree"))
 
 
-def _end_counts(edges: DataFrame) -> DataFrame:
-    """Edge ends per vertex (an upper bound on rows per id on either side)."""
-    return (
-        edges.select(F.explode(F.array("src", "dst")).alias("vid"))
-        .groupBy("vid")
-        .agg(F.count(F.lit(1)).alias("count"))
+def _prefixed(vertices: DataFrame, prefix: str, attrs: list[str]) -> DataFrame:
+    return vertices.select(
+        F.col("id").alias(f"{prefix}_vid"),
+        *[F.col(a).alias(f"{prefix}_{a}") for a in attrs],
+        F.lit(True).alias(f"{prefix}__known"),
     )
 
 
-def _prefixed(vertices: DataFrame, prefix: str, attrs: list[str]) -> DataFrame:
-    return vertices.select(F.col("id").alias(f"{prefix}_vid"), *[F.col(a).alias(f"{prefix}_{a}") for a in attrs])
+def _with_defaults(prefix: str, attrs: list[str], defaults: dict) -> list:
+    """Attribute columns of a looked-up endpoint; an id with no vertex row
+    takes the defaults (a real NULL attribute stays NULL)."""
+    known = F.col(f"{prefix}__known").isNotNull()
+    return [
+        F.when(known, F.col(f"{prefix}_{a}")).otherwise(F.lit(defaults.get(a))).alias(f"{prefix}_{a}")
+        for a in attrs
+    ]
+
+
+def _side_counts(edges: DataFrame, side: str) -> DataFrame:
+    return edges.groupBy(F.col(side).alias("vid")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def triplets(
-    vertices: DataFrame, edges: DataFrame, rows_per_salt: int = DEFAULT_ROWS_PER_SALT, key_counts=None
+    vertex_rows: DataFrame,
+    edges: DataFrame,
+    defaults: dict | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
-    """One row per edge with both endpoints' attributes: ``src, src_<a>..., <edge
-    attrs>, dst, dst_<a>...``. ``vertices`` must hold every endpoint."""
-    attrs = [c for c in vertices.columns if c not in ("id", "is_default")]
-    # Each is read by both endpoint lookups; write each once.
-    vertices = materialize(vertices, "vertices")
-    counts = materialize(_end_counts(edges) if key_counts is None else key_counts, "end_counts")
-    with_src = lookup_join(edges, "src", _prefixed(vertices, "src", attrs), "src_vid", "inner", counts, "count", rows_per_salt)
-    with_dst = lookup_join(with_src, "dst", _prefixed(vertices, "dst", attrs), "dst_vid", "inner", counts, "count", rows_per_salt)
+    """One row per edge with both endpoints' attributes: ``src, src_<a>...,
+    <edge attrs>, dst, dst_<a>...``.
+
+    ``vertex_rows`` may repeat ids (the smallest attributes win) and miss
+    endpoints (they take ``defaults``). Each endpoint is looked up in the
+    chosen vertex rows, one row per id, so the edges are never scanned to
+    build a vertex set first; hub ids are salted.
+    """
+    defaults = dict(DEFAULT_VERTEX if defaults is None else defaults)
+    attrs = [c for c in vertex_rows.columns if c != "id"]
+    chosen = choose_vertex_rows(vertex_rows, attrs)
+    with_src = lookup_join(
+        edges, "src", _prefixed(chosen, "src", attrs), "src_vid", "left", _side_counts(edges, "src"), "count", rows_per_salt
+    )
+    with_dst = lookup_join(
+        with_src, "dst", _prefixed(chosen, "dst", attrs), "dst_vid", "left", _side_counts(edges, "dst"), "count", rows_per_salt
+    )
     edge_attrs = [c for c in edges.columns if c not in ("src", "dst")]
     return with_dst.select(
-        "src", *[f"src_{a}" for a in attrs], *edge_attrs, "dst", *[f"dst_{a}" for a in attrs]
+        "src", *_with_defaults("src", attrs, defaults), *edge_attrs, "dst", *_with_defaults("dst", attrs, defaults)
     )
 
 
 def neighbors(
-    vertices: DataFrame,
+    vertex_rows: DataFrame,
     edges: DataFrame,
     direction: str = "either",
+    defaults: dict | None = None,
     rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
-    """Per vertex, its neighbours with their attributes, sorted, as an array of
-    structs ``(id, <attrs>...)``; empty for a vertex with none.
+    """Per graph vertex, its neighbours with their attributes, sorted, as an
+    array of structs ``(id, <attrs>...)``; empty for a vertex with none.
 
     ``direction`` is ``in`` (sources of incoming edges), ``out`` or ``either``.
     A parallel edge repeats a neighbour, and with ``either`` a self-loop lists
-    the vertex twice.
+    the vertex twice. Neighbour attributes come from the chosen vertex rows
+    (defaults for ids without one); the list of all vertices is the vertex
+    rows' ids plus the edge endpoints.
     """
-    attrs = [c for c in vertices.columns if c not in ("id", "is_default")]
+    defaults = dict(DEFAULT_VERTEX if defaults is None else defaults)
+    attrs = [c for c in vertex_rows.columns if c != "id"]
+    chosen = choose_vertex_rows(vertex_rows, attrs)
     pairs = _directed_pairs(edges, direction)
     counts = pairs.groupBy(F.col("neighbor_id").alias("vid")).agg(F.count(F.lit(1)).alias("count"))
-    nb = lookup_join(pairs, "neighbor_id", _prefixed(vertices, "n", attrs), "n_vid", "inner", counts, "count", rows_per_salt)
-    item = F.struct(F.col("neighbor_id").alias("id"), *[F.col(f"n_{a}").alias(a) for a in attrs])
+    nb = lookup_join(pairs, "neighbor_id", _prefixed(chosen, "n", attrs), "n_vid", "left", counts, "count", rows_per_salt)
+    item = F.struct(F.col("neighbor_id").alias("id"), *[c.alias(a) for c, a in zip(_with_defaults("n", attrs, defaults), attrs)])
     lists = nb.groupBy("id").agg(F.sort_array(F.collect_list(item)).alias("neighbors"))
+    # With "either" every endpoint has a list already; otherwise the other
+    # side's endpoints must be added.
+    ids = chosen.select("id") if direction == "either" else chosen.select("id").unionByName(endpoint_ids(edges)).distinct()
     empty = F.array().cast(lists.schema["neighbors"].dataType)
-    return vertices.select("id").join(lists, "id", "left").select(
-        "id", F.coalesce(F.col("neighbors"), empty).alias("neighbors")
-    )
+    return ids.join(lists, "id", "full_outer").select("id", F.coalesce(F.col("neighbors"), empty).alias("neighbors"))
 
 
 def neighbor_ids(vertices: DataFrame, edges: DataFrame, direction: str = "in", out_col: str = "ids") -> DataFrame:
@@ -261,10 +288,10 @@ class PropertyGraph:
         return build_vertices(self.vertices, self.edges, self.defaults)
 
     def triplets(self) -> DataFrame:
-        return triplets(self.vertex_set.drop("is_default"), self.edges, self.rows_per_salt)
+        return triplets(self.vertices, self.edges, self.defaults, self.rows_per_salt)
 
     def neighbors(self, direction: str = "either") -> DataFrame:
-        return neighbors(self.vertex_set.drop("is_default"), self.edges, direction, self.rows_per_salt)
+        return neighbors(self.vertices, self.edges, direction, self.defaults, self.rows_per_salt)
 
     def neighbor_ids(self, direction: str = "in", out_col: str = "ids") -> DataFrame:
         return neighbor_ids(self.vertex_set, self.edges, direction, out_col)
