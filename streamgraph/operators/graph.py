@@ -84,6 +84,9 @@ def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vertex, ``in_degree``, ``out_degree`` and ``degree``; zeros when isolated.
 
     Counted from both edge ends in one pass and combined on the map side.
+    The vertices are the ids of ``vertices`` plus every edge endpoint (the
+    counts already hold one row per endpoint, so a full outer join adds
+    them without another pass over the edges).
     """
     ends = edges.select(
         F.inline(
@@ -94,7 +97,7 @@ def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         )
     )
     counts = ends.groupBy("id").agg(F.sum("i").cast("long").alias("in_degree"), F.sum("o").cast("long").alias("out_degree"))
-    out = vertices.select("id").join(counts, "id", "left")
+    out = vertices.select("id").distinct().join(counts, "id", "full_outer")
     ind = F.coalesce(F.col("in_degree"), F.lit(0).cast("long"))
     outd = F.coalesce(F.col("out_degree"), F.lit(0).cast("long"))
     return out.select("id", ind.alias("in_degree"), outd.alias("out_degree"), (ind + outd).alias("degree"))
@@ -297,7 +300,7 @@ class PropertyGraph:
         return neighbor_ids(self.vertex_set, self.edges, direction, out_col)
 
     def degrees(self) -> DataFrame:
-        return degrees(self.vertex_set, self.edges)
+        return degrees(self.vertices.select("id"), self.edges)
 
     def triangle_counts(self) -> DataFrame:
         return triangle_counts(self.vertex_set, self.edges, self.rows_per_salt)
