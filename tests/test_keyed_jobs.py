@@ -3,6 +3,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamgraph.operators.keyed import (
@@ -135,7 +136,9 @@ def test_minimum_history_matches_brute_force(spark, odd_dir):
         assert got == want
 
 
-def test_word_history_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_word_history_matches_brute_force(spark, data_root, which):
+    sf001 = os.path.join(data_root, which)
     path = os.path.join(sf001, "chat_records.parquet")
     occ = []
     for rows in _records_by_key(spark, path, "chat.lines").values():
