@@ -175,6 +175,8 @@ def test_latest_value_table_equals_batch(spark, sf001, scratch):
     got = bag(jobs.read_latest_value_table(spark, out).collect())
     want = bag(latest_by_key(batch_of(spark, pieces)).collect())
     assert got == want
+    compacted = jobs.compact_latest_value_table(spark, out, os.path.join(scratch, "compacted"))
+    assert bag(compacted.select("key", "value", "partition", "offset").collect()) == want
 
 
 def test_text_protocol_stream_equals_batch(spark, odd_dir, scratch):
