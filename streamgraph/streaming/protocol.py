@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from streamgraph.functions.clock import STAMP_PATTERN
 from streamgraph.operators.keyed import ERROR_HEAD, ERROR_JOIN
 from streamgraph.sources.tables import RECORD_ID
-from streamgraph.sources.topics import stream_records
+from streamgraph.sources.topics import KafkaTopic, stream_records
 from streamgraph.streaming.runner import checkpoint_for, start_foreach_batch
 
 _LONG = re.compile(r"[+-]?[0-9]+\Z", re.ASCII)
@@ -86,7 +86,9 @@ def text_protocol_stream(
     from streamgraph.sinks.topics import publish_batch
 
     cp = checkpoint_for(spark, "text_protocol", checkpoint)
-    recs = stream_records(spark, source, "earliest", cp, max_files_per_trigger).dropDuplicates(RECORD_ID)
+    recs = stream_records(spark, source, "earliest", cp, max_files_per_trigger)
+    if not isinstance(source, KafkaTopic):
+        recs = recs.dropDuplicates(RECORD_ID)
     stamp = F.date_format(F.col(clock) if clock else F.current_timestamp(), STAMP_PATTERN)
     rows = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "key", "value", "partition", "offset", stamp.alias("stamp")
