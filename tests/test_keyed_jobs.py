@@ -232,3 +232,26 @@ def test_histories_do_not_depend_on_input_partitioning(spark, sf001):
     c = Counter(tuple(r) for r in word_occurrence_history(chat).collect())
     d = Counter(tuple(r) for r in word_occurrence_history(chat.repartition(7)).collect())
     assert c == d
+
+
+def test_blocked_index_and_next_match_brute_force(spark):
+    import random
+
+    from streamgraph.operators.scans import dense_index, next_in_key
+
+    rng = random.Random(3)
+    values = sorted(set(rng.randrange(0, 5000) for _ in range(700)))
+    df = spark.createDataFrame([(v,) for v in values], "b long")
+    for block in (3600, 7):
+        got = {r.b: r.idx for r in dense_index(df, "b", "idx", block=block).collect()}
+        assert got == {v: i for i, v in enumerate(values)}
+    pairs = sorted(set((rng.choice(["hot", "a", "b"]), rng.randrange(0, 3000)) for _ in range(900)))
+    kd = spark.createDataFrame(pairs, "key string, i long")
+    for block in (4096, 5):
+        got = {(r.key, r.i): r.nxt for r in next_in_key(kd, "key", "i", "nxt", block=block).collect()}
+        want = {}
+        for key in {k for k, _ in pairs}:
+            xs = sorted(i for k, i in pairs if k == key)
+            for a, b in zip(xs, xs[1:] + [None]):
+                want[(key, a)] = b
+        assert got == want
