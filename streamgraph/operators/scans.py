@@ -52,6 +52,12 @@ def running_aggregates(
     """
     tiebreak = list(tiebreak or [])
     chunked = _with_chunk(df, offset_col, chunk_offsets)
+    # Rows with a NULL key or position never meet their chunk in the join
+    # below. Saying so up front gives the chunk aggregate and the row branch
+    # the same input plan, so Spark computes (and shuffles) it once.
+    chunked = chunked.where(
+        F.col(key).isNotNull() & F.col(partition_col).isNotNull() & F.col("_chunk").isNotNull()
+    )
     for i, (_, kind, value, _) in enumerate(specs):
         chunked = chunked.withColumn(f"_v{i}", F.lit(1) if kind == "count" else value)
     chunk_aggs = []
