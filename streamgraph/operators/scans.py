@@ -137,6 +137,7 @@ def dense_index(df: DataFrame, column: str, out: str = "idx", block: int = 3600)
     each block finishes the numbering.
     """
     b = df.withColumn("_blk", F.floor(F.col(column) / F.lit(int(block))).cast("long"))
+    b = b.where(F.col("_blk").isNotNull())
     counts = b.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
     start = counts.select(
         "_blk",
@@ -162,6 +163,7 @@ def next_in_key(
     link each block's last row to the next non-empty block's first value.
     """
     b = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(int(block))).cast("long"))
+    b = b.where(F.col(key).isNotNull() & F.col("_blk").isNotNull())
     in_block = F.lead(order_col).over(Window.partitionBy(key, "_blk").orderBy(order_col))
     firsts = b.groupBy(key, "_blk").agg(F.min(order_col).alias("_first"))
     linked = firsts.select(
