@@ -188,3 +188,47 @@ def test_text_protocol_stream_equals_batch(spark, odd_dir, scratch):
     got = bag(final_rows(spark, out, ["key"]).select("key", "state", "records", "error").collect())
     want = bag(minimum_text_protocol(distinct_records(batch_of(spark, pieces))).collect())
     assert got == want
+
+
+def test_record_counts_survive_restart(spark, sf001, scratch):
+    pieces = split_by_offset(os.path.join(sf001, "metric_records.parquet"), "ops.metrics")
+    src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
+    stage(src_dir, pieces[0], 0)
+    stage(src_dir, pieces[1], 1)
+    drain(jobs.record_count_by_key(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
+    stage(src_dir, pieces[2], 2)
+    drain(jobs.record_count_by_key(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
+    got = bag(jobs.read_changelog_counts(spark, out, "key", "records").collect())
+    from streamgraph.plans.topic_jobs import count_records_by_key
+
+    want = bag(count_records_by_key(distinct_records(batch_of(spark, pieces))).collect())
+    assert got == want
+
+
+def test_suffix_republish_keeps_keys(spark, sf001, scratch):
+    pieces = split_by_offset(os.path.join(sf001, "chat_records.parquet"), "chat.lines")
+    src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
+    for i, p in enumerate(pieces):
+        stage(src_dir, p, i)
+    drain(jobs.suffix_republish(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
+    from streamgraph.plans.topic_jobs import add_suffix
+
+    got = bag(spark.read.parquet(out).select("partition", "offset", "key", "value").collect())
+    want = bag(add_suffix(distinct_records(batch_of(spark, pieces))).collect())
+    assert got == want
+    assert any(v == "null TEST" for (_, _, _, v) in got)
+
+
+def test_rewrite_publish_from_the_end(spark, sf001, scratch):
+    pieces = split_by_offset(os.path.join(sf001, "metric_records.parquet"), "ops.metrics")
+    src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
+    stage(src_dir, pieces[0], 0)
+    drain(jobs.rewrite_publish(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
+    stage(src_dir, pieces[1], 1)
+    drain(jobs.rewrite_publish(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
+    from streamgraph.plans.topic_jobs import rewrite_for_publish
+
+    got = bag(spark.read.parquet(out).select("partition", "offset", "key", "value").collect())
+    want = bag(rewrite_for_publish(distinct_records(batch_of(spark, pieces[1:2]))).collect())
+    assert got == want and len(got) > 0
+    assert all(k == "my_key" and "job" not in v for (_, _, k, v) in got)
