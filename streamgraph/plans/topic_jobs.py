@@ -247,3 +247,23 @@ def late_records_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-arrival profile of every partition of the metrics dump."""
     recs = distinct_records(read_records(spark, topic_dump(data_dir, "metric_records", None)), ["timestamp"])
     return lateness_by_partition(recs)
+
+
+def throughput_by_minute(records: DataFrame) -> DataFrame:
+    """Records and value bytes per topic partition and minute of record time:
+    ``topic, partition, minute_start, records, value_bytes``.
+
+    ``records`` must hold each record once; a NULL value counts as a record
+    of 0 bytes. Late records count in the minute of their own timestamp.
+    """
+    minute = F.window(F.col("timestamp"), "1 minute").start.alias("minute_start")
+    size = F.coalesce(F.octet_length(F.col("value")), F.lit(0)).cast("long")
+    return records.groupBy("topic", "partition", minute).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(size).alias("value_bytes")
+    )
+
+
+def topic_throughput_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute traffic of every partition of the metrics dump."""
+    recs = distinct_records(read_records(spark, topic_dump(data_dir, "metric_records", None)), ["value", "timestamp"])
+    return throughput_by_minute(recs)
