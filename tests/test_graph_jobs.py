@@ -1,4 +1,5 @@
 import itertools
+from collections import Counter
 import os
 
 import pyspark
@@ -119,3 +120,18 @@ def test_salted_lookup_equals_plain_join(spark):
     for how in ("left",):
         salted = sorted(lookup_join(left, "k", right, "rk", how, rows_per_salt=100).collect())
         assert salted == plain
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3, None]), st.integers(0, 50)), min_size=1, max_size=60),
+    st.lists(st.integers(1, 4), max_size=4, unique=True),
+    st.sampled_from(["inner", "left"]),
+)
+def test_salted_lookup_matches_join(spark, left_rows, right_keys, how):
+    left = spark.createDataFrame(left_rows, "k long, x long")
+    right = spark.createDataFrame([(k, f"v{k}") for k in right_keys], "rk long, label string")
+    plain = Counter(tuple(r) for r in left.join(right, left.k == right.rk, how).drop("rk").collect())
+    for salt in (1, 3, 1 << 20):
+        got = Counter(tuple(r) for r in lookup_join(left, "k", right, "rk", how, rows_per_salt=salt).collect())
+        assert got == plain
