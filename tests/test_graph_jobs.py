@@ -135,3 +135,23 @@ def test_salted_lookup_matches_join(spark, left_rows, right_keys, how):
     for salt in (1, 3, 1 << 20):
         got = Counter(tuple(r) for r in lookup_join(left, "k", right, "rk", how, rows_per_salt=salt).collect())
         assert got == plain
+
+
+def test_run_functions_print_and_quarantine(spark, sf001, scratch, capsys):
+    facts = graph_jobs.run_graph_facts(spark, sf001, show_rows=3)
+    assert facts.count() > 0 and " is the " in capsys.readouterr().out
+    role = graph_jobs.run_graph_role_count(spark, sf001)
+    assert role.first().position == "postdoc" and "postdoc" in capsys.readouterr().out
+    lines = os.path.join(scratch, "edges.txt")
+    with open(lines, "w", encoding="utf-8") as fh:
+        fh.write("# header\n1 2\nbroken line\n2\t3\n")
+    edges = graph_jobs.run_parse_edge_list(spark, lines, os.path.join(scratch, "q_edges"))
+    assert sorted(edges.collect()) == [(1, 2), (2, 3)]
+    assert [r.line for r in spark.read.parquet(os.path.join(scratch, "q_edges")).collect()] == ["broken line"]
+    users_path = os.path.join(scratch, "users.txt")
+    with open(users_path, "w", encoding="utf-8") as fh:
+        # Made-up user lines for the test.
+        fh.write("1,ann\n2,\nx,bob\n")
+    users = graph_jobs.run_parse_user_file(spark, users_path, os.path.join(scratch, "q_users"))
+    assert users.collect() == [(1, "ann")]
+    assert sorted(r.line for r in spark.read.parquet(os.path.join(scratch, "q_users")).collect()) == ["2,", "x,bob"]

@@ -83,3 +83,12 @@ def test_read_numbered_lines(spark, scratch):
     rows = read_numbered_lines(spark, path).orderBy("line_no").collect()
     assert [(r.line_no, r.value) for r in rows] == [(1, "one"), (2, ""), (3, "three dog")]
     assert rows[0].file_path.endswith("f.txt")
+
+
+def test_run_term_line_counts_prints(spark, scratch, capsys):
+    path = os.path.join(scratch, "t.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(SENTENCES) + "\n")
+    got = {r.term: r.lines for r in text_jobs.run_term_line_counts(spark, path).collect()}
+    assert got == {"dog": 2, "good": 2}
+    assert "dog" in capsys.readouterr().out
