@@ -232,3 +232,19 @@ def test_rewrite_publish_from_the_end(spark, sf001, scratch):
     want = bag(rewrite_for_publish(distinct_records(batch_of(spark, pieces[1:2]))).collect())
     assert got == want and len(got) > 0
     assert all(k == "my_key" and "job" not in v for (_, _, k, v) in got)
+
+
+def test_snapshot_stream_publishes_every_key_each_batch(spark, sf001, scratch):
+    pieces = split_by_offset(os.path.join(sf001, "chat_records.parquet"), "chat.lines")
+    src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
+    for i, p in enumerate(pieces):
+        stage(src_dir, p, i)
+    drain(jobs.latest_value_snapshots(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
+    snaps = spark.read.parquet(out)
+    last = snaps.agg(F.max("batch_id")).first()[0]
+    assert last >= 2
+    got = bag(snaps.where(F.col("batch_id") == last).select("key", "value").collect())
+    want = bag(latest_by_key(batch_of(spark, pieces)).select("key", "value").collect())
+    assert got == want
+    sizes = [r["count"] for r in snaps.groupBy("batch_id").count().orderBy("batch_id").collect()]
+    assert sizes == sorted(sizes)
