@@ -7,11 +7,14 @@ row count exceeds ``rows_per_salt`` are *salted*: their left rows are spread
 over ``ceil(count / rows_per_salt)`` sub-keys by a hash of the row, and their
 one right row is copied once per sub-key.
 
-The hot-key table is broadcast. Its size is proven small: with N left rows
-there can be at most ``N / rows_per_salt`` keys above the threshold, and the
-right-side copies add at most ``N / rows_per_salt`` rows in total. The salt
-is a hash of the row, not a random number, so a retried task sends every row
-to the same place.
+The hot-key table is broadcast, and its size is checked twice: with N left
+rows at most ``N / rows_per_salt`` keys can pass the threshold, and only the
+``max_hot_keys`` hottest of them are kept (a top-k, so the broadcast has a
+fixed bound however large N grows). Any other key, however large, takes the
+ordinary shuffle join, so the result is exact either way; adaptive execution
+can still split what is left. The right-side copies add at most
+``N / rows_per_salt`` rows. The salt is a hash of the row, not a random
+number, so a retried task sends every row to the same place.
 """
 
 from __future__ import annotations
@@ -22,13 +25,22 @@ from pyspark.sql import functions as F
 #: Rows of one key per shuffle partition above which the key is split.
 DEFAULT_ROWS_PER_SALT = 1 << 20
 
+#: Most hot keys salted (and broadcast) per join.
+DEFAULT_MAX_HOT_KEYS = 100_000
 
-def hot_keys(key_counts: DataFrame, key: str, count_col: str, rows_per_salt: int) -> DataFrame:
-    """Keys with more than ``rows_per_salt`` rows and the number of sub-keys for each."""
-    return key_counts.where(F.col(count_col) > F.lit(int(rows_per_salt))).select(
+
+def hot_keys(
+    key_counts: DataFrame, key: str, count_col: str, rows_per_salt: int, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
+) -> DataFrame:
+    """The (at most ``max_hot_keys``) keys with the most rows above
+    ``rows_per_salt``, and the number of sub-keys for each."""
+    hot = key_counts.where(F.col(count_col) > F.lit(int(rows_per_salt))).select(
         F.col(key).alias("_hot_key"),
         F.ceil(F.col(count_col) / F.lit(int(rows_per_salt))).cast("int").alias("_salts"),
     )
+    # A total order (ties broken by key), so both sides of the join and any
+    # recomputation pick the same keys.
+    return hot.orderBy(F.desc("_salts"), F.asc("_hot_key")).limit(int(max_hot_keys))
 
 
 def lookup_join(
@@ -40,6 +52,7 @@ def lookup_join(
     key_counts: DataFrame | None = None,
     count_col: str = "count",
     rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Join ``left`` to ``right`` (at most one row per key) on ``left_key = right_key``.
 
@@ -52,9 +65,9 @@ def lookup_join(
         raise ValueError("how must be 'inner' or 'left'")
     if key_counts is None:
         key_counts = left.groupBy(F.col(left_key).alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
-        hot = hot_keys(key_counts, "_k", "_c", rows_per_salt)
+        hot = hot_keys(key_counts, "_k", "_c", rows_per_salt, max_hot_keys)
     else:
-        hot = hot_keys(key_counts, key_counts.columns[0], count_col, rows_per_salt)
+        hot = hot_keys(key_counts, key_counts.columns[0], count_col, rows_per_salt, max_hot_keys)
     hot = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = (

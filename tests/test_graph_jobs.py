@@ -132,8 +132,10 @@ def test_salted_lookup_matches_join(spark, left_rows, right_keys, how):
     left = spark.createDataFrame(left_rows, "k long, x long")
     right = spark.createDataFrame([(k, f"v{k}") for k in right_keys], "rk long, label string")
     plain = Counter(tuple(r) for r in left.join(right, left.k == right.rk, how).drop("rk").collect())
-    for salt in (1, 3, 1 << 20):
-        got = Counter(tuple(r) for r in lookup_join(left, "k", right, "rk", how, rows_per_salt=salt).collect())
+    for salt, cap in ((1, 100), (3, 100), (1, 1), (1 << 20, 100)):
+        got = Counter(
+            tuple(r) for r in lookup_join(left, "k", right, "rk", how, rows_per_salt=salt, max_hot_keys=cap).collect()
+        )
         assert got == plain
 
 
