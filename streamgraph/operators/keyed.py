@@ -196,8 +196,6 @@ def minimum_text_protocol(
         ],
         chunk_offsets=chunk_offsets,
     )
-    # The scanned records feed both the per-key summary and the error tails.
-    r = materialize(r, "protocol_scan")
     is_error = (F.col("i") >= 2) & (
         F.col("n").isNull() | F.col("first.bad") | F.col("m").isNull() | F.col("m.tag").isNull()
     )
@@ -205,10 +203,26 @@ def minimum_text_protocol(
     before = F.when(F.col("i") == 2, F.col("first.value")).otherwise(
         F.concat(F.col("m_before.n").cast("string"), F.lit("_"), F.col("m_before.tag"), F.lit("_end:"), F.col("prev._stamp"))
     )
+    # Per record only what the summary and the error tails read, written once
+    # since both read it.
+    r = materialize(
+        r.select(
+            "key",
+            "partition",
+            "offset",
+            "value",
+            "i",
+            "first",
+            F.coalesce(is_error, F.lit(False)).alias("_err"),
+            stamped.alias("_stamped"),
+            F.when(is_error, before).alias("_before"),
+        ),
+        "protocol_scan",
+    )
     summary = r.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"),
-        F.max(F.struct("partition", "offset", stamped.alias("s"))).alias("last"),
-        F.min(F.when(is_error, F.struct("partition", "offset", "i", before.alias("b")))).alias("e"),
+        F.max(F.struct("partition", "offset", F.col("_stamped").alias("s"))).alias("last"),
+        F.min(F.when(F.col("_err"), F.struct("partition", "offset", "i", F.col("_before").alias("b")))).alias("e"),
         F.min("first").alias("first"),
     )
 
