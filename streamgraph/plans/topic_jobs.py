@@ -267,3 +267,24 @@ def topic_throughput_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute traffic of every partition of the metrics dump."""
     recs = distinct_records(read_records(spark, topic_dump(data_dir, "metric_records", None)), ["value", "timestamp"])
     return throughput_by_minute(recs)
+
+
+def keys_in_several_partitions(records: DataFrame) -> DataFrame:
+    """Keys of a topic seen in more than one partition: ``topic, key,
+    partitions, records``.
+
+    Per-key jobs order a key's records by (partition, offset), which is
+    arrival order only while a key stays in one partition; this lists the
+    keys for which that does not hold. ``records`` must hold each record
+    once; null keys are not keys.
+    """
+    per_key = records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
+        F.count_distinct("partition").alias("partitions"), F.count(F.lit(1)).alias("records")
+    )
+    return per_key.where(F.col("partitions") > 1)
+
+
+def keys_spanning_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the metrics dump that appear in more than one partition."""
+    recs = distinct_records(read_records(spark, topic_dump(data_dir, "metric_records", None)), ["key"])
+    return keys_in_several_partitions(recs)

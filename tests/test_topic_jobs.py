@@ -116,3 +116,11 @@ def test_kafka_stream_options():
     opts = kafka_stream_options(KafkaTopic("b:9092", "chat.lines", {"kafka.security.protocol": "SSL"}), "latest")
     assert opts["subscribe"] == "chat.lines" and opts["startingOffsets"] == "latest"
     assert opts["kafka.bootstrap.servers"] == "b:9092" and opts["kafka.security.protocol"] == "SSL"
+
+
+def test_keys_in_several_partitions(spark):
+    rows = [("a", "1", 0, 1), ("a", "2", 1, 2), ("a", "2", 1, 2), ("b", "3", 0, 3), ("b", "4", 0, 4), (None, "5", 1, 5),
+            (None, "6", 0, 6)]
+    df = distinct_records(records(spark, rows))
+    got = [tuple(r) for r in topic_jobs.keys_in_several_partitions(df).collect()]
+    assert got == [("ops.metrics", "a", 2, 2)]
