@@ -248,3 +248,14 @@ def test_snapshot_stream_publishes_every_key_each_batch(spark, sf001, scratch):
     assert got == want
     sizes = [r["count"] for r in snaps.groupBy("batch_id").count().orderBy("batch_id").collect()]
     assert sizes == sorted(sizes)
+
+
+def test_runner_helpers(spark):
+    from streamgraph.streaming.runner import checkpoint_for, trigger_options
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert checkpoint_for(spark, "job_a") == os.path.join(root, "job_a")
+    assert checkpoint_for(spark, "job_a", "/explicit") == "/explicit"
+    assert trigger_options("2 seconds") == {"processingTime": "2 seconds"}
+    assert trigger_options("available-now") == {"availableNow": True}
+    assert trigger_options(None) == {}
