@@ -158,7 +158,8 @@ def test_window_token_counts_sum_to_batch(spark, sf001, scratch):
     src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
     for i, p in enumerate(pieces):
         stage(src_dir, p, i)
-    drain(jobs.window_token_counts(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
+    drain(jobs.window_token_counts(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1,
+                                   starting="earliest"))
     from streamgraph.plans.topic_jobs import batch_token_counts
 
     want = bag(batch_token_counts(distinct_records(batch_of(spark, pieces))).collect())
