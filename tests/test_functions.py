@@ -88,3 +88,24 @@ def test_uniform_draw_is_stable_across_partitioning(spark):
 def test_stamp_pattern_is_twelve_hour(spark):
     df = spark.createDataFrame([("2026-11-15 15:04:05",)], "t string").select(F.to_timestamp("t").alias("t"))
     assert df.select(format_stamp(F.col("t")).alias("s")).first().s == "15-11-2026 03:04:05"
+
+
+def java_split_whitespace(text):
+    """Model of the JVM's split on runs of ASCII white space."""
+    import re
+
+    if text == "":
+        return [""]
+    parts = re.split(r"[ \t\n\x0b\f\r]+", text)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="ab1 \t\x0b\r#", max_size=8), min_size=1, max_size=30))
+def test_whitespace_split_matches_model(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.s for r in df.select("i", split_whitespace_runs(F.col("v")).alias("s")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == java_split_whitespace(v), repr(v)
