@@ -31,8 +31,15 @@ def build_session(app_name: str = "streamgraph", master: str | None = None, conf
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``
+    (or set on the context), or None when there is none."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # no local context, as with a remote session
+        return None
 
 
 def materialize(df, name: str):
