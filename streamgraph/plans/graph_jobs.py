@@ -67,6 +67,12 @@ def graph_out_neighbor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return property_graph(spark, data_dir).neighbor_ids("out", "out_ids")
 
 
+def graph_neighbor_ids_either(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex, the sorted ids of its neighbours in either direction (a
+    parallel edge repeats an id, a self-loop lists the vertex twice)."""
+    return property_graph(spark, data_dir).neighbor_ids("either", "ids")
+
+
 def graph_neighbor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two rows per edge, one for each end: ``id, neighbor_id, direction, attr``."""
     return G.neighbor_pairs(read_table(spark, data_dir, "relations").select("src", "dst", "attr"))
