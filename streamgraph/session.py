@@ -49,14 +49,28 @@ def materialize(df, name: str):
     Used for intermediates that a plan reads several times: later steps read
     the written table instead of re-deriving it from the raw input in every
     branch, and the lineage is cut, so a lost executor costs a re-read, not a
-    recomputation. Each call writes a new folder. Without a checkpoint
-    folder the plan is returned as is (each branch then derives it again).
+    recomputation. Each call writes a new folder, which goes when the
+    application ends. Without ``spark.checkpoint.dir`` it fails: there is no
+    other folder that every executor is known to share.
     """
+    path = new_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder that does not exist yet, under the shared checkpoint
+    folder. What is written there is deleted when the application ends."""
     import uuid
 
-    root = checkpoint_root(df.sparkSession)
+    root = checkpoint_root(spark)
     if not root:
-        return df
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = os.path.join(root, "tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    try:
+        jvm = spark._jvm
+    except Exception:  # a remote session has no JVM of its own; its server's owner clears the folder
+        return path
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(folder)
+    return path

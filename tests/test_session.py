@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 import streamgraph.session as session
 
 
@@ -12,10 +14,10 @@ def test_materialize_writes_under_checkpoint_folder(spark):
     assert files and all(os.path.join(root, "tables").split("://")[-1] in f for f in files)
 
 
-def test_materialize_without_folder_returns_plan(spark, monkeypatch):
+def test_materialize_without_folder_fails_clearly(spark, monkeypatch):
     monkeypatch.setattr(session, "checkpoint_root", lambda s: None)
-    df = spark.range(3)
-    assert session.materialize(df, "numbers") is df
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.materialize(spark.range(3), "numbers")
 
 
 def test_build_session_applies_settings(spark):
