@@ -3,9 +3,8 @@
 A graph is two DataFrames: ``vertices (id, <attributes>)`` and directed
 ``edges (src, dst, <attributes>)``. Parallel edges and self-loops are allowed.
 Nothing here iterates: every operator is a fixed number of joins and
-aggregations, and joins against vertex attributes go through
-:func:`streamgraph.operators.skew.lookup_join`, so hub vertices are salted
-rather than piled into one task.
+aggregations. Sides that are looked up by vertex are written once and read
+back, which lets adaptive execution split a hub's rows over several tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamgraph.operators.skew import DEFAULT_ROWS_PER_SALT, lookup_join
+from streamgraph.operators.components import connected_components
 from streamgraph.session import materialize
 
 #: Attributes given to an edge endpoint that has no vertex row.
@@ -121,15 +120,10 @@ def _with_defaults(prefix: str, attrs: list[str], defaults: dict) -> list:
     ]
 
 
-def _side_counts(edges: DataFrame, side: str) -> DataFrame:
-    return edges.groupBy(F.col(side).alias("vid")).agg(F.count(F.lit(1)).alias("count"))
-
-
 def triplets(
     vertex_rows: DataFrame,
     edges: DataFrame,
     defaults: dict | None = None,
-    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """One row per edge with both endpoints' attributes: ``src, src_<a>...,
     <edge attrs>, dst, dst_<a>...``.
@@ -137,17 +131,13 @@ def triplets(
     ``vertex_rows`` may repeat ids (the smallest attributes win) and miss
     endpoints (they take ``defaults``). Each endpoint is looked up in the
     chosen vertex rows, one row per id, so the edges are never scanned to
-    build a vertex set first; hub ids are salted.
+    build a vertex set first.
     """
     defaults = dict(DEFAULT_VERTEX if defaults is None else defaults)
     attrs = [c for c in vertex_rows.columns if c != "id"]
-    chosen = choose_vertex_rows(vertex_rows, attrs)
-    with_src = lookup_join(
-        edges, "src", _prefixed(chosen, "src", attrs), "src_vid", "left", _side_counts(edges, "src"), "count", rows_per_salt
-    )
-    with_dst = lookup_join(
-        with_src, "dst", _prefixed(chosen, "dst", attrs), "dst_vid", "left", _side_counts(edges, "dst"), "count", rows_per_salt
-    )
+    chosen = materialize(choose_vertex_rows(vertex_rows, attrs), "vertex_rows")
+    with_src = edges.join(_prefixed(chosen, "src", attrs), F.col("src") == F.col("src_vid"), "left")
+    with_dst = with_src.join(_prefixed(chosen, "dst", attrs), F.col("dst") == F.col("dst_vid"), "left")
     edge_attrs = [c for c in edges.columns if c not in ("src", "dst")]
     return with_dst.select(
         "src", *_with_defaults("src", attrs, defaults), *edge_attrs, "dst", *_with_defaults("dst", attrs, defaults)
@@ -159,7 +149,6 @@ def neighbors(
     edges: DataFrame,
     direction: str = "either",
     defaults: dict | None = None,
-    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Per graph vertex, its neighbours with their attributes, sorted, as an
     array of structs ``(id, <attrs>...)``; empty for a vertex with none.
@@ -172,10 +161,9 @@ def neighbors(
     """
     defaults = dict(DEFAULT_VERTEX if defaults is None else defaults)
     attrs = [c for c in vertex_rows.columns if c != "id"]
-    chosen = choose_vertex_rows(vertex_rows, attrs)
+    chosen = materialize(choose_vertex_rows(vertex_rows, attrs), "vertex_rows")
     pairs = _directed_pairs(edges, direction)
-    counts = pairs.groupBy(F.col("neighbor_id").alias("vid")).agg(F.count(F.lit(1)).alias("count"))
-    nb = lookup_join(pairs, "neighbor_id", _prefixed(chosen, "n", attrs), "n_vid", "left", counts, "count", rows_per_salt)
+    nb = pairs.join(_prefixed(chosen, "n", attrs), F.col("neighbor_id") == F.col("n_vid"), "left")
     item = F.struct(F.col("neighbor_id").alias("id"), *[c.alias(a) for c, a in zip(_with_defaults("n", attrs, defaults), attrs)])
     lists = nb.groupBy("id").agg(F.sort_array(F.collect_list(item)).alias("neighbors"))
     # With "either" every endpoint has a list already; otherwise the other
@@ -211,66 +199,60 @@ def simple_undirected_edges(edges: DataFrame) -> DataFrame:
     return e.where(F.col("src") != F.col("dst")).select(F.col("src").alias("u"), F.col("dst").alias("v")).distinct()
 
 
-def triangles(edges: DataFrame, rows_per_salt: int = DEFAULT_ROWS_PER_SALT) -> DataFrame:
-    """Every triangle once, as ``(a, b, c)``, ignoring direction, parallel edges and loops.
+def _triangle_corners(edges: DataFrame) -> DataFrame:
+    """``a, b, corners``: for each simple edge, the third corners of its
+    triangles, so that each triangle is found once.
 
-    Degree ordering: each simple edge points from the endpoint with the lower
-    ``(degree, id)`` to the higher. A vertex then has at most ``sqrt(2m)``
-    out-neighbours, whatever the hubs (Suri and Vassilvitskii, WWW 2011).
-    For each oriented edge ``a -> b`` the third corners are the common
-    out-neighbours of ``a`` and ``b``: a set intersection of two bounded
-    arrays, so no pair of neighbours is ever listed. Each triangle is found
-    exactly once, at its two lowest-ranked corners.
+    Each simple edge points from the endpoint with the lower ``(degree, id)``
+    to the higher. A vertex then has at most ``sqrt(2m)`` out-neighbours,
+    whatever the hubs (Suri and Vassilvitskii, WWW 2011). An edge ``a -> b``
+    carries only those of ``a`` that rank above ``b``; the ones that are also
+    out-neighbours of ``b`` are the corners.
     """
-    # The simple edges and their orientation are each read several times
-    # below; they are written once as tables so no branch re-derives them
-    # from the raw edges.
     simple = materialize(simple_undirected_edges(edges), "simple_edges")
-    deg = (
-        simple.select(F.explode(F.array("u", "v")).alias("vid"))
-        .groupBy("vid")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    rank = deg.select(F.col("vid").alias("r_vid"), F.struct(F.col("count"), F.col("vid")).alias("r_rank"))
-    ru = lookup_join(simple, "u", rank, "r_vid", "inner", deg, "count", rows_per_salt).withColumnRenamed("r_rank", "ru")
-    rv = lookup_join(ru, "v", rank, "r_vid", "inner", deg, "count", rows_per_salt).withColumnRenamed("r_rank", "rv")
-    oriented = rv.select(
-        F.when(F.col("ru") < F.col("rv"), F.col("u")).otherwise(F.col("v")).alias("a"),
-        F.when(F.col("ru") < F.col("rv"), F.col("v")).otherwise(F.col("u")).alias("b"),
-    )
-    oriented = materialize(oriented, "oriented_edges")
-    out_sets = oriented.groupBy("a").agg(F.collect_list("b").alias("out"))
-    head_counts = oriented.groupBy(F.col("b").alias("vid")).agg(F.count(F.lit(1)).alias("count"))
-    with_a = oriented.join(out_sets.withColumnRenamed("out", "out_a"), "a")
-    with_b = lookup_join(
-        with_a,
-        "b",
-        out_sets.select(F.col("a").alias("o_vid"), F.col("out").alias("out_b")),
-        "o_vid",
-        "inner",
-        head_counts,
-        "count",
-        rows_per_salt,
+    degree = simple.select(F.explode(F.array("u", "v")).alias("vid")).groupBy("vid").agg(F.count(F.lit(1)).alias("count"))
+    rank = materialize(degree.select("vid", F.struct("count", "vid").alias("rank")), "vertex_ranks")
+    ranked = simple.join(rank.select(F.col("vid").alias("u"), F.col("rank").alias("ru")), "u").join(
+        rank.select(F.col("vid").alias("v"), F.col("rank").alias("rv")), "v"
     )
-    return with_b.select("a", "b", F.explode(F.array_intersect("out_a", "out_b")).alias("c"))
+    out = ranked.groupBy(F.least("ru", "rv")["vid"].alias("a")).agg(F.sort_array(F.collect_list(F.greatest("ru", "rv"))).alias("out"))
+    out = materialize(out.select("a", F.transform("out", lambda r: r["vid"]).alias("out")), "out_neighbors")
+    edge = out.select("a", "out", F.posexplode("out").alias("i", "b")).select("a", "b", F.slice("out", F.col("i") + 2, F.size("out")).alias("above"))
+    met = edge.where(F.size("above") > 0).join(out.select(F.col("a").alias("b"), F.col("out").alias("out_b")), "b")
+    return met.select("a", "b", F.array_intersect("above", "out_b").alias("corners")).where(F.size("corners") > 0)
 
 
-def triangle_counts(vertex_ids: DataFrame, edges: DataFrame, rows_per_salt: int = DEFAULT_ROWS_PER_SALT) -> DataFrame:
+def triangles(edges: DataFrame) -> DataFrame:
+    """Every triangle once, as ``(a, b, c)``, ignoring direction, parallel edges and loops."""
+    return _triangle_corners(edges).select("a", "b", F.explode("corners").alias("c"))
+
+
+def triangle_counts(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vertex of ``vertex_ids``, the triangles through it (``triangles``), 0 if none."""
-    tri = triangles(edges, rows_per_salt)
-    per_vertex = (
-        tri.select(F.explode(F.array("a", "b", "c")).alias("id"))
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("triangles"))
-    )
+    found = F.size("corners").cast("long")
+    ends = F.array(F.struct(F.col("a").alias("id"), found.alias("n")), F.struct(F.col("b").alias("id"), found.alias("n")))
+    thirds = F.transform("corners", lambda c: F.struct(c.alias("id"), F.lit(1).cast("long").alias("n")))
+    per_vertex = _triangle_corners(edges).select(F.inline(F.concat(ends, thirds))).groupBy("id").agg(F.sum("n").alias("triangles"))
     return vertex_ids.select("id").join(per_vertex, "id", "left").select(
         "id", F.coalesce(F.col("triangles"), F.lit(0).cast("long")).alias("triangles")
     )
 
 
-def total_triangles(edges: DataFrame, rows_per_salt: int = DEFAULT_ROWS_PER_SALT) -> DataFrame:
+def total_triangles(edges: DataFrame) -> DataFrame:
     """One row: the number of distinct triangles."""
-    return triangles(edges, rows_per_salt).agg(F.count(F.lit(1)).alias("triangles"))
+    found = _triangle_corners(edges).agg(F.sum(F.size("corners")).alias("n"))
+    return found.select(F.coalesce("n", F.lit(0)).cast("long").alias("triangles"))
+
+
+def families(edges: DataFrame, label: str) -> DataFrame:
+    """``id, family_id, members``: the ids on edges labelled ``label``, grouped
+    by being linked however remotely; an id on self-loops alone is a family."""
+    links = edges.where(F.col("attr") == label).select("src", "dst")
+    classes = connected_components(links)
+    named = endpoint_ids(links).join(classes.withColumnRenamed("node", "id"), "id", "left")
+    named = materialize(named.select("id", F.coalesce("component", "id").alias("family_id")), "families")
+    sizes = named.groupBy("family_id").agg(F.count(F.lit(1)).alias("members"))
+    return named.join(sizes, "family_id").select("id", "family_id", "members")
 
 
 @dataclass
@@ -284,17 +266,16 @@ class PropertyGraph:
     vertices: DataFrame
     edges: DataFrame
     defaults: dict = field(default_factory=lambda: dict(DEFAULT_VERTEX))
-    rows_per_salt: int = DEFAULT_ROWS_PER_SALT
 
     @property
     def vertex_set(self) -> DataFrame:
         return build_vertices(self.vertices, self.edges, self.defaults)
 
     def triplets(self) -> DataFrame:
-        return triplets(self.vertices, self.edges, self.defaults, self.rows_per_salt)
+        return triplets(self.vertices, self.edges, self.defaults)
 
     def neighbors(self, direction: str = "either") -> DataFrame:
-        return neighbors(self.vertices, self.edges, direction, self.defaults, self.rows_per_salt)
+        return neighbors(self.vertices, self.edges, direction, self.defaults)
 
     def neighbor_ids(self, direction: str = "in", out_col: str = "ids") -> DataFrame:
         return neighbor_ids(self.vertex_set, self.edges, direction, out_col)
@@ -303,4 +284,4 @@ class PropertyGraph:
         return degrees(self.vertices.select("id"), self.edges)
 
     def triangle_counts(self) -> DataFrame:
-        return triangle_counts(self.vertex_set, self.edges, self.rows_per_salt)
+        return triangle_counts(self.vertex_set, self.edges)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from streamgraph.functions import format_stamp, parse_strict_long, split_keep_leading
 from streamgraph.operators.scans import DEFAULT_CHUNK_OFFSETS, dense_index, next_in_key, running_aggregates, running_min
-from streamgraph.operators.skew import lookup_join
 from streamgraph.session import materialize
 
 # Reasons a reading is rejected, in the order they are checked.
@@ -139,22 +138,18 @@ def latest_snapshots(
         "end_idx",
         F.explode(F.sequence(F.floor(F.col("idx") / blk), F.floor(F.col("end_idx") / blk))).alias("b"),
     ).repartition("key", "b")
-    lo = F.greatest(F.col("idx"), F.col("b") * blk)
-    hi = F.least(F.col("end_idx"), F.col("b") * blk + blk - 1)
-    expanded = blocks.select("key", "value", F.explode(F.sequence(lo, hi)).alias("idx"))
-    tick_start = F.timestamp_micros(F.col("bucket") * F.lit(int(tick_seconds) * 1_000_000))
-    return expanded.join(ticks, "idx").select(tick_start.alias("tick_start"), "key", "value")
-
-
-# Text of the original protocol for a reading that cannot be compared.
-ERROR_HEAD = "Not valid value v1 = "
-ERROR_JOIN = "  v2 = "
+    # The ticks meet the runs a block at a time, before the rows multiply.
+    tick_blocks = ticks.groupBy(F.floor(F.col("idx") / blk).alias("b")).agg(
+        F.sort_array(F.collect_list(F.struct("idx", "bucket"))).alias("ticks")
+    )
+    in_run = lambda t: (t["idx"] >= F.col("idx")) & (t["idx"] <= F.col("end_idx"))
+    expanded = blocks.join(tick_blocks, "b").select("key", "value", F.explode(F.filter("ticks", in_run)).alias("tick"))
+    tick_start = F.timestamp_micros(F.col("tick.bucket") * F.lit(int(tick_seconds) * 1_000_000))
+    return expanded.select(tick_start.alias("tick_start"), "key", "value")
 
 
-def minimum_text_protocol(
-    records: DataFrame, clock: str | None = "timestamp", chunk_offsets: int = DEFAULT_CHUNK_OFFSETS
-) -> DataFrame:
-    """Final state per key of the running minimum in its original text form.
+def _protocol_scan(records: DataFrame, clock: str | None, chunk_offsets: int) -> DataFrame:
+    """Per record, what the text protocol's state depends on.
 
     Rules, per key in record order (partition, offset), null keys and values
     skipped:
@@ -167,18 +162,11 @@ def minimum_text_protocol(
       becomes ``Not valid value v1 = <state>  v2 = <value>``; that text never
       parses, so the key stays in error and the text nests on every record.
 
-    ``clock`` names the column whose time stamps a winner (the record
-    timestamp by default, for reproducible output); None uses the current time.
-
-    The fold is not evaluated record by record. One two-level scan gives, per
-    record, the running minimum with and without it, the previous record's
-    stamp, the key's first record and the record's position; a record is the
-    error point when it fails to parse, the first value failed to, or a
-    tagless reading wins. One aggregate per key then finds the error point
-    and the last stamped state, and only the records from the error point on
-    are joined back to build the nested text (per chunk, then per key).
-    Columns: key, state, records (number of values folded), error (whether
-    the key ended in the error state).
+    The fold is not evaluated record by record: one two-level scan gives each
+    record the running minimum with and without it, the previous stamp, the
+    key's first record and its own position. The nested text, which would
+    grow with every record, is kept as the state before the first error and
+    the number of errors; these and the values since then rebuild it.
     """
     r = parse_readings(records.where(F.col("key").isNotNull() & F.col("value").isNotNull()))
     stamp_col = F.col(clock) if clock else F.current_timestamp()
@@ -203,51 +191,47 @@ def minimum_text_protocol(
     before = F.when(F.col("i") == 2, F.col("first.value")).otherwise(
         F.concat(F.col("m_before.n").cast("string"), F.lit("_"), F.col("m_before.tag"), F.lit("_end:"), F.col("prev._stamp"))
     )
-    # Per record only what the summary and the error tails read, written once
-    # since both read it.
-    r = materialize(
-        r.select(
-            "key",
-            "partition",
-            "offset",
-            "value",
-            "i",
-            "first",
-            F.coalesce(is_error, F.lit(False)).alias("_err"),
-            stamped.alias("_stamped"),
-            F.when(is_error, before).alias("_before"),
-        ),
-        "protocol_scan",
-    )
-    summary = r.groupBy("key").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.max(F.struct("partition", "offset", F.col("_stamped").alias("s"))).alias("last"),
-        F.min(F.when(F.col("_err"), F.struct("partition", "offset", "i", F.col("_before").alias("b")))).alias("e"),
-        F.min("first").alias("first"),
+    state = F.when(F.col("i") == 1, F.col("value")).otherwise(stamped)
+    return r.select(
+        "key", "partition", "offset", "value", "i", state.alias("state"),
+        F.when(is_error, F.struct("i", before.alias("state"), "value", "partition", "offset")).alias("e"),
     )
 
-    # Every value from the error point on, in record order, each preceded by
-    # the join text; built per chunk, then per key.
-    errors = summary.where(F.col("e").isNotNull()).select(
-        F.col("key").alias("e_key"), F.col("e.partition").alias("e_partition"), F.col("e.offset").alias("e_offset")
-    )
-    counts = summary.select("key", F.col("records").alias("count"))
-    tail = lookup_join(r.select("key", "partition", "offset", "value"), "key", errors, "e_key", "inner", counts)
-    tail = tail.where(F.struct("partition", "offset") >= F.struct("e_partition", "e_offset"))
-    tail = tail.withColumn("_chunk", F.floor(F.col("offset") / F.lit(int(chunk_offsets))).cast("long"))
-    chunk_text = tail.groupBy("key", "partition", "_chunk").agg(
-        F.expr(f"listagg(concat('{ERROR_JOIN}', value), '') WITHIN GROUP (ORDER BY offset)").alias("t")
-    )
-    key_text = chunk_text.groupBy("key").agg(
-        F.expr("listagg(t, '') WITHIN GROUP (ORDER BY partition, _chunk)").alias("tail")
-    )
-    out = summary.join(key_text, "key", "left")
-    error_text = F.concat(
-        F.repeat(F.lit(ERROR_HEAD), (F.col("records") - F.col("e.i") + 1).cast("int")), F.col("e.b"), F.col("tail")
+
+def minimum_text_protocol(
+    records: DataFrame, clock: str | None = "timestamp", chunk_offsets: int = DEFAULT_CHUNK_OFFSETS
+) -> DataFrame:
+    """Final state per key of the running minimum in its original text form.
+
+    Columns: key; state, the text before the first error or the whole text if
+    there is none; records, the values folded; errors, the messages nested in
+    the text; and the value that caused the first one, with its partition and
+    offset. ``clock`` names the column whose time stamps a winner (the record
+    timestamp by default); None uses the current time.
+    """
+    last = F.max(F.struct("i", "state")).alias("last")
+    per_key = _protocol_scan(records, clock, chunk_offsets).groupBy("key").agg(last, F.min("e").alias("e"))
+    return per_key.select(
+        "key",
+        F.when(F.col("e").isNull(), F.col("last.state")).otherwise(F.col("e.state")).alias("state"),
+        F.col("last.i").alias("records"),
+        F.coalesce(F.col("last.i") - F.col("e.i") + 1, F.lit(0)).cast("long").alias("errors"),
+        F.col("e.value").alias("error_value"),
+        F.col("e.partition").alias("error_partition"),
+        F.col("e.offset").alias("error_offset"),
     )
-    state = (
-        F.when(F.col("e").isNotNull(), error_text)
-        .when(F.col("records") == 1, F.col("first.value"))
-        .otherwise(F.col("last.s"))
+
+
+def minimum_text_history(
+    records: DataFrame, clock: str | None = "timestamp", chunk_offsets: int = DEFAULT_CHUNK_OFFSETS
+) -> DataFrame:
+    """The text protocol's state after each record: ``partition, offset, key,
+    value, errors, state``, with errors and state as in
+    :func:`minimum_text_protocol`."""
+    scan = materialize(_protocol_scan(records, clock, chunk_offsets), "protocol_scan")
+    first = materialize(scan.groupBy("key").agg(F.min("e").alias("first")).where("first is not null"), "protocol_errors")
+    errors = F.greatest(F.lit(0), F.coalesce(F.col("i") - F.col("first.i") + 1, F.lit(0))).cast("long")
+    return scan.join(first, "key", "left").select(
+        "partition", "offset", "key", "value", errors.alias("errors"),
+        F.when(errors > 0, F.col("first.state")).otherwise(F.col("state")).alias("state"),
     )
-    return out.select("key", state.alias("state"), "records", F.col("e").isNotNull().alias("error"))

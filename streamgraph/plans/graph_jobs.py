@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from streamgraph.functions import concat_text
 from streamgraph.operators import graph as G
-from streamgraph.operators.skew import lookup_join
+from streamgraph.session import materialize
 from streamgraph.sinks.files import write_quarantine
+from streamgraph.sinks.topics import print_rows
 from streamgraph.sources.graph_files import parse_edge_lines, parse_user_lines
 from streamgraph.sources.tables import read_table
 
@@ -152,11 +153,10 @@ def triangles_by_user(users: DataFrame, counts: DataFrame) -> DataFrame:
     """Inner join of user lines with per-vertex triangle counts: ``user_id, name, triangles``.
 
     Names are not unique and are never merged: every accepted user line whose
-    id is a vertex gives one row. ``counts`` has one row per id, so this is a
-    lookup join, salted for ids repeated on very many user lines.
+    id is a vertex gives one row.
     """
-    looked_up = lookup_join(users, "user_id", counts.withColumnRenamed("id", "c_id"), "c_id", "inner")
-    return looked_up.select("user_id", "name", "triangles")
+    known = materialize(counts.withColumnRenamed("id", "user_id"), "triangle_counts")
+    return users.join(known, "user_id").select("user_id", "name", "triangles")
 
 
 def triangle_count_by_user_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def triangle_count_by_user_name(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_triangle_count_by_user_name(
-    spark: SparkSession, edge_paths, user_paths, quarantine_path: str, show_rows: int = 20
+    spark: SparkSession, edge_paths, user_paths, quarantine_path: str
 ) -> DataFrame:
     """From an edge-list file and a user file: quarantine rejected lines of both
     (with the file they came from), print ``(name, triangles)`` pairs and return them."""
@@ -177,10 +177,16 @@ def run_triangle_count_by_user_name(
         quarantine_path,
     )
     result = triangles_by_user(users, edge_list_triangle_counts(edges))
-    result.select("name", "triangles").show(show_rows, truncate=False)
+    print_rows(result.select("name", "triangles"))
     return result
 
 
+def run_edge_file_triangle_count(spark: SparkSession, paths, quarantine_path: str) -> DataFrame:
+    """From an edge-list file: quarantine rejected lines and return the
+    triangles through each vertex."""
+    return edge_list_triangle_counts(run_parse_edge_list(spark, paths, quarantine_path))
+
+
 def run_parse_edge_list(spark: SparkSession, paths, quarantine_path: str) -> DataFrame:
     """Read an edge-list file as lines, quarantine rejected lines, return the edges."""
     edges, rejected = parse_edge_lines(spark.read.text(paths))
@@ -195,10 +201,10 @@ def run_parse_user_file(spark: SparkSession, paths, quarantine_path: str) -> Dat
     return users
 
 
-def run_graph_facts(spark: SparkSession, data_dir: str, show_rows: int = 20) -> DataFrame:
+def run_graph_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the triplet facts and return them."""
     facts = graph_triplet_facts(spark, data_dir)
-    facts.select("fact").show(show_rows, truncate=False)
+    print_rows(facts.select("fact"))
     return facts
 
 
@@ -207,3 +213,9 @@ def run_graph_role_count(spark: SparkSession, data_dir: str, position: str = "po
     result = graph_role_count(spark, data_dir, position)
     result.show(truncate=False)
     return result
+
+
+def supervisor_families(spark: SparkSession, data_dir: str, label: str = "supervisor") -> DataFrame:
+    """Academic families: per person on a supervisor relation, the smallest id
+    linked to them by such relations and the number of people so linked."""
+    return G.families(read_table(spark, data_dir, "relations"), label)

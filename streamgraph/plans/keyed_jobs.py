@@ -20,6 +20,7 @@ from streamgraph.operators.keyed import (
     latest_snapshots,
     minimum_by_key,
     minimum_history,
+    minimum_text_history,
     minimum_text_protocol,
     rejected_readings,
     valid_readings,
@@ -27,6 +28,7 @@ from streamgraph.operators.keyed import (
 from streamgraph.operators.records import distinct_records, explode_tokens
 from streamgraph.operators.scans import running_count
 from streamgraph.plans.topic_jobs import CHAT, READINGS, topic_dump
+from streamgraph.sinks.topics import publish_batch
 from streamgraph.sources.topics import read_records
 
 DEFAULT_AS_OF = datetime(2026, 11, 15, 12, 0, 0, tzinfo=timezone.utc)
@@ -89,9 +91,24 @@ def quarantine_malformed_readings(spark: SparkSession, data_dir: str, topic: str
     )
 
 
+def running_minimum_text_history(spark: SparkSession, data_dir: str, topic: str = READINGS) -> DataFrame:
+    """Per sensor reading, the text state of the running minimum after it:
+    ``partition, offset, key, value, errors, state``."""
+    recs = distinct_records(_readings(spark, data_dir, topic), ["key", "value", "partition", "offset", "timestamp"])
+    return minimum_text_history(recs)
+
+
+def run_running_minimum_text_history(spark: SparkSession, data_dir: str, target) -> DataFrame:
+    """Publish the text states to ``target``, a Kafka topic such as
+    ``test_minimum2_output`` or a folder, and return them."""
+    history = running_minimum_text_history(spark, data_dir)
+    publish_batch(history.withColumnRenamed("value", "reading"), 0, target, ["partition", "offset", "key", "reading", "errors", "state"])
+    return history
+
+
 def running_minimum_text_protocol(spark: SparkSession, data_dir: str, topic: str = READINGS) -> DataFrame:
     """Per key, the final state of the running minimum in its original text
-    form, stamped with record time: ``key, state, records, error``."""
+    form, stamped with record time, and its first error and their number."""
     recs = distinct_records(_readings(spark, data_dir, topic), ["key", "value", "partition", "offset", "timestamp"])
     return minimum_text_protocol(recs)
 

@@ -24,5 +24,5 @@ def save_json_lines(df: DataFrame, path: str) -> None:
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Append rejected rows to a quarantine folder (Parquet), keeping their text."""
-    rejected.write.mode("append").parquet(path)
+    """Write rejected rows, with their text, to a new quarantine folder (Parquet)."""
+    rejected.write.mode("errorifexists").parquet(path)

@@ -8,6 +8,7 @@ the same.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 from dataclasses import dataclass, field
@@ -112,29 +113,39 @@ def read_offset_range(
     )
 
 
+_MARKS_SCHEMA = "topic string, partition int, start_offset long, complete boolean"
+
+
 def _start_marks(spark: SparkSession, src: FileTopic, checkpoint: str) -> DataFrame:
-    """For a file topic followed from its end: the highest offset per partition
-    present at the first start.
+    """For a file topic followed from its end: the highest offset per topic
+    partition present at the first start.
 
     The marks are written beside the checkpoint on the first start and read
     back on every restart, so the starting point never moves. The table has
-    one row per topic partition.
+    one row per topic partition and a last row that says it is complete; a
+    folder without it was left by a start that failed, and the next is used.
     """
-    path = os.path.join(checkpoint, "start_offsets")
-    try:
-        return spark.read.schema("partition int, start_offset long").parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    for attempt in itertools.count():
+        path = os.path.join(checkpoint, f"start_offsets_{attempt}")
+        try:
+            marks = spark.read.schema(_MARKS_SCHEMA).parquet(path)
+            if marks.where("complete").limit(1).count():
+                return marks.where("not complete").drop("complete")
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            break
+    end = spark.createDataFrame([(None, None, None, True)], _MARKS_SCHEMA)
     try:
         existing = read_records(spark, src)
-        marks = existing.groupBy("partition").agg(F.max("offset").alias("start_offset"))
+        marks = existing.groupBy("topic", "partition").agg(F.max("offset").alias("start_offset"))
+        marks = marks.withColumn("complete", F.lit(False)).unionByName(end)
     except AnalysisException as exc:  # nothing staged yet: start from the beginning
         if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
             raise
-        marks = spark.createDataFrame([], "partition int, start_offset long")
+        marks = end
     marks.coalesce(1).write.mode("errorifexists").parquet(path)
-    return spark.read.schema("partition int, start_offset long").parquet(path)
+    return spark.read.schema(_MARKS_SCHEMA).parquet(path).where("not complete").drop("complete")
 
 
 def stream_records(
@@ -167,7 +178,7 @@ def stream_records(
             raise ValueError("following a file topic from its end needs a checkpoint location")
         marks = _start_marks(spark, src, checkpoint)
         df = (
-            df.join(F.broadcast(marks), "partition", "left")
+            df.join(F.broadcast(marks), ["topic", "partition"], "left")
             .where(F.col("offset") > F.coalesce(F.col("start_offset"), F.lit(-1).cast("long")))
             .select(*RECORD_SCHEMA.fieldNames())
         )

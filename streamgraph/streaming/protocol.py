@@ -10,6 +10,7 @@ the fold itself is the small helper :func:`fold_step`.
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamgraph.functions.clock import STAMP_PATTERN
-from streamgraph.operators.keyed import ERROR_HEAD, ERROR_JOIN
 from streamgraph.sources.tables import RECORD_ID
 from streamgraph.sources.topics import KafkaTopic, stream_records
 from streamgraph.streaming.runner import checkpoint_for, start_foreach_batch
@@ -26,8 +26,19 @@ from streamgraph.streaming.runner import checkpoint_for, start_foreach_batch
 _LONG = re.compile(r"[+-]?[0-9]+\Z", re.ASCII)
 _MIN_LONG, _MAX_LONG = -(1 << 63), (1 << 63) - 1
 
-OUTPUT_SCHEMA = "key string, state string, records long, error boolean"
-STATE_SCHEMA = "state string, records long"
+STATE_SCHEMA = "state string, records long, errors long, error_value string, error_partition int, error_offset long"
+OUTPUT_SCHEMA = f"key string, {STATE_SCHEMA}"
+
+
+class Fold(NamedTuple):
+    """A key's state: the text before its first error, and that error."""
+
+    state: str
+    records: int = 1
+    errors: int = 0
+    error_value: str | None = None
+    error_partition: int | None = None
+    error_offset: int | None = None
 
 
 def _split(text: str) -> list[str]:
@@ -47,33 +58,29 @@ def _number(field: str | None) -> int | None:
     return n if _MIN_LONG <= n <= _MAX_LONG else None
 
 
-def fold_step(state: str | None, value: str, stamp: str) -> str:
-    """One step of the protocol: the new state after ``value`` arrives."""
-    if state is None:
-        return value
-    s, v = _split(state), _split(value)
+def fold_step(fold: Fold | None, value: str, stamp: str, partition: int = 0, offset: int = 0) -> Fold:
+    """One step of the protocol: the new state after ``value`` arrives. An
+    error is never left, so from then on only its count grows."""
+    if fold is None:
+        return Fold(value)
+    if fold.errors:
+        return fold._replace(records=fold.records + 1, errors=fold.errors + 1)
+    s, v = _split(fold.state), _split(value)
     ns, nv = _number(s[0] if s else None), _number(v[0] if v else None)
-    if ns is None or nv is None:
-        return f"{ERROR_HEAD}{state}{ERROR_JOIN}{value}"
-    winner, n = (s, ns) if ns <= nv else (v, nv)
-    if len(winner) < 2:
-        return f"{ERROR_HEAD}{state}{ERROR_JOIN}{value}"
-    return f"{n}_{winner[1]}_end:{stamp}"
+    winner, n = (s, ns) if ns is not None and nv is not None and ns <= nv else (v, nv)
+    if ns is None or nv is None or len(winner) < 2:
+        return Fold(fold.state, fold.records + 1, 1, value, partition, offset)
+    return Fold(f"{n}_{winner[1]}_end:{stamp}", fold.records + 1)
 
 
 def _fold_group(key, pdfs, state):
     rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
-    if state.exists:
-        text, count = state.get
-    else:
-        text, count = None, 0
-    for value, stamp in zip(rows["value"], rows["stamp"]):
-        text = fold_step(text, value, stamp)
-        count += 1
-    state.update((text, count))
-    yield pd.DataFrame(
-        {"key": [key[0]], "state": [text], "records": [count], "error": [text.startswith(ERROR_HEAD)]}
-    )
+    fold = Fold(*state.get) if state.exists else None
+    for value, stamp, partition, offset in zip(rows["value"], rows["stamp"], rows["partition"].tolist(), rows["offset"].tolist()):
+        fold = fold_step(fold, value, stamp, partition, offset)
+    state.update(tuple(fold))
+    out = pd.DataFrame([(key[0], *fold)], columns=["key", *Fold._fields])
+    yield out.astype({"error_partition": "Int32", "error_offset": "Int64"})
 
 
 def text_protocol_stream(

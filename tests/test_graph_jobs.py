@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from streamgraph.operators import graph as G
-from streamgraph.operators.skew import lookup_join
 from streamgraph.plans import graph_jobs
 from streamgraph.sources.graph_files import parse_edge_lines, parse_user_lines
 
@@ -106,42 +105,44 @@ def test_triangles_match_brute_force(spark, edges):
     df = spark.createDataFrame(edges, "src long, dst long")
     ids = G.endpoint_ids(df)
     want = brute_triangles(edges)
-    for salt in (1 << 20, 1):
-        got = {r.id: r.triangles for r in G.triangle_counts(ids, df, rows_per_salt=salt).collect()}
-        assert got == want
+    got = {r.id: r.triangles for r in G.triangle_counts(ids, df).collect()}
+    assert got == want
     total = G.total_triangles(df).first().triangles
     assert total * 3 == sum(want.values())
 
 
-def test_salted_lookup_equals_plain_join(spark):
-    left = spark.range(3000).select((F.col("id") % 5).alias("k"), F.col("id").alias("x"))
-    right = spark.createDataFrame([(i, f"v{i}") for i in range(4)], "rk long, label string")
-    plain = sorted(left.join(right, left.k == right.rk, "left").drop("rk").collect())
-    for how in ("left",):
-        salted = sorted(lookup_join(left, "k", right, "rk", how, rows_per_salt=100).collect())
-        assert salted == plain
-
-
-@settings(max_examples=5, deadline=None)
-@given(
-    st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3, None]), st.integers(0, 50)), min_size=1, max_size=60),
-    st.lists(st.integers(1, 4), max_size=4, unique=True),
-    st.sampled_from(["inner", "left"]),
-)
-def test_salted_lookup_matches_join(spark, left_rows, right_keys, how):
-    left = spark.createDataFrame(left_rows, "k long, x long")
-    right = spark.createDataFrame([(k, f"v{k}") for k in right_keys], "rk long, label string")
-    plain = Counter(tuple(r) for r in left.join(right, left.k == right.rk, how).drop("rk").collect())
-    for salt, cap in ((1, 100), (3, 100), (1, 1), (1 << 20, 100)):
-        got = Counter(
-            tuple(r) for r in lookup_join(left, "k", right, "rk", how, rows_per_salt=salt, max_hot_keys=cap).collect()
-        )
-        assert got == plain
+def test_hot_lookup_key_is_split(spark, scratch):
+    """With low thresholds, adaptive execution splits a hub's edges."""
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        spread = spark.range(40_000).repartition(8).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("src"), F.col("id").alias("dst"), F.lit("x").alias("attr"))
+        people = spark.range(40_000).select("id", F.lit("n").alias("name"), F.lit("p").alias("position"))
+        out = G.triplets(people, spread)
+        out.collect()
+        assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_families_of_labelled_links(spark):
+    rows = [(1, 2, "supervisor"), (3, 2, "supervisor"), (9, 9, "supervisor"), (4, 1, "Supervisor"), (5, 6, None), (8, 7, "supervisor"), (7, 8, "supervisor")]
+    got = G.families(spark.createDataFrame(rows, "src long, dst long, attr string"), "supervisor")
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (7, 7, 2), (8, 7, 2), (9, 9, 1)]
 
 
 def test_run_functions_print_and_quarantine(spark, sf001, scratch, capsys):
-    facts = graph_jobs.run_graph_facts(spark, sf001, show_rows=3)
-    assert facts.count() > 0 and " is the " in capsys.readouterr().out
+    facts = graph_jobs.run_graph_facts(spark, sf001)
+    assert facts.count() > 20 and capsys.readouterr().out.count(" is the ") >= facts.count()
     role = graph_jobs.run_graph_role_count(spark, sf001)
     assert role.first().position == "postdoc" and "postdoc" in capsys.readouterr().out
     lines = os.path.join(scratch, "edges.txt")

@@ -11,6 +11,7 @@ from streamgraph.operators.keyed import (
     latest_snapshots,
     minimum_by_key,
     minimum_history,
+    minimum_text_history,
     minimum_text_protocol,
     rejected_readings,
     valid_readings,
@@ -50,9 +51,27 @@ def test_minimum_golden(spark):
     assert got == {f"k{k}": want for k, (_, want, _) in enumerate(READING_CASES)}
 
 
+def full_text(state, errors, values):
+    """The protocol's text, from the state before the first error and all values."""
+    later = values[len(values) - errors :]
+    return "Not valid value v1 = " * errors + state + "".join("  v2 = " + v for v in later)
+
+
 def test_text_protocol_golden(spark):
-    got = {r.key: r.state for r in minimum_text_protocol(reading_records(spark)).collect()}
-    assert got == {f"k{k}": want for k, (_, _, want) in enumerate(READING_CASES)}
+    got = {r.key: r for r in minimum_text_protocol(reading_records(spark)).collect()}
+    for k, (values, _, want) in enumerate(READING_CASES):
+        row = got[f"k{k}"]
+        assert row.records == len(values) and full_text(row.state, row.errors, values) == want
+        assert row.error_value == (values[-row.errors] if row.errors else None)
+
+
+def test_text_history_golden(spark):
+    got = {(r.key, r.offset): r for r in minimum_text_history(reading_records(spark)).collect()}
+    assert len(got) == sum(len(values) for values, _, _ in READING_CASES)
+    for k, (values, _, want) in enumerate(READING_CASES):
+        first, last = got[f"k{k}", k * 100], got[f"k{k}", k * 100 + len(values) - 1]
+        assert (first.state, first.errors) == (values[0], 0)
+        assert full_text(last.state, last.errors, values) == want
 
 
 def test_rejected_reasons(spark):
@@ -105,10 +124,10 @@ def test_text_protocol_matches_fold(spark, odd_dir):
         for r in rows:
             if r.value is None:
                 continue
-            state = fold_step(state, r.value, r.timestamp.astimezone(dt.timezone.utc).strftime("%d-%m-%Y %I:%M:%S"))
+            state = fold_step(state, r.value, r.timestamp.astimezone(dt.timezone.utc).strftime("%d-%m-%Y %I:%M:%S"), r.partition, r.offset)
         if state is not None:
-            want[key] = state
-    got = {r.key: r.state for r in keyed_jobs.running_minimum_text_protocol(spark, odd_dir).collect()}
+            want[key] = tuple(state)
+    got = {r.key: tuple(r)[1:] for r in keyed_jobs.running_minimum_text_protocol(spark, odd_dir).collect()}
     assert got == want
 
 

@@ -17,7 +17,7 @@ from streamgraph.plans.topic_jobs import add_prefix_keyless, grep_records
 from streamgraph.sources.tables import RECORD_SCHEMA
 from streamgraph.sources.topics import FileTopic
 from streamgraph.streaming import jobs
-from streamgraph.streaming.protocol import text_protocol_stream
+from streamgraph.streaming.protocol import Fold, text_protocol_stream
 
 
 def split_by_offset(path, topic, parts=3):
@@ -186,7 +186,7 @@ def test_text_protocol_stream_equals_batch(spark, odd_dir, scratch):
     for i, p in enumerate(pieces):
         stage(src_dir, p, i)
     drain(text_protocol_stream(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
-    got = bag(final_rows(spark, out, ["key"]).select("key", "state", "records", "error").collect())
+    got = bag(final_rows(spark, out, ["key"]).select("key", *Fold._fields).collect())
     want = bag(minimum_text_protocol(distinct_records(batch_of(spark, pieces))).collect())
     assert got == want
 
