@@ -13,7 +13,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -154,33 +154,39 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data in batch.column("content"):
+    def read(segmented: bool, convert: Callable[[dict], dict], schema: pa.Schema) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for data in (data for batch in batches for data in batch.column("content")):
                 rows, size = [], 0
                 for record in parse_records(data.as_py()):
-                    rows.append(record)
-                    size += len(record["block"])
+                    if bool(record["number"]) == segmented:
+                        rows.append(convert(record))
+                        size += len(record["block"])
                     if size > 4_000_000:
-                        yield pa.RecordBatch.from_pylist(rows, schema=_RECORD)
+                        yield pa.RecordBatch.from_pylist(rows, schema=schema)
                         rows, size = [], 0
-                yield pa.RecordBatch.from_pylist(rows, schema=_RECORD)
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+        return run
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for r in batch.to_pylist():
-                whole = r["block"] is not None and r["total"] in (None, len(r["block"]))
-                body, stated = decode_response(r["block"]) if whole else (b"", None)
-                if r["type"] == "response":
-                    whole = whole and hashlib.sha256(body).hexdigest() == r["digest"]
-                    stated = len(body)
-                out.append({k: r[k] for k in ("id", "url", "type", "refers_to", "digest")} | {"payload_bytes": stated, "payload": body, "intact": whole})
-            yield pa.RecordBatch.from_pylist(out, schema=_PAGES)
-
-    records = files.mapInArrow(split, _RECORD_SCHEMA)
-    single = records.where("number = 0").drop("origin", "number")
-    return single.mapInArrow(decode, _PAGE_SCHEMA).unionByName(reassemble(records.where("number > 0")).mapInArrow(decode, _PAGE_SCHEMA))
+            yield pa.RecordBatch.from_pylist([_page(record) for record in batch.to_pylist()], schema=_PAGES)
+
+    single = files.mapInArrow(read(False, _page, _PAGES), _PAGE_SCHEMA)
+    segments = files.mapInArrow(read(True, dict, _RECORD), _RECORD_SCHEMA)
+    return single.unionByName(reassemble(segments).mapInArrow(decode, _PAGE_SCHEMA))
+
+
+def _page(record: dict) -> dict:
+    """The page that a whole record holds."""
+    block, total = record["block"], record["total"]
+    whole = block is not None and total in (None, len(block))
+    body, size = decode_response(block) if whole else (b"", None)
+    if record["type"] == "response":
+        whole = whole and hashlib.sha256(body).hexdigest() == record["digest"]
+        size = len(body)
+    return {k: record[k] for k in ("id", "url", "type", "refers_to", "digest")} | {"payload_bytes": size, "payload": body, "intact": whole}
 
 
 _PAGES = pa.schema([
