@@ -36,8 +36,6 @@ STEM_CHARS = (4, 5, 6)
 TARGETS = frozenset("you your youre yourself he she they him her them his their who everyone people du ihr sie tu vous il elle ils usted ellos".split())
 NEGATIONS = frozenset("not no never neither nor isnt arent wasnt dont doesnt nicht kein keine nie pas jamais nunca".split())
 REPORTS = frozenset("said says say told called calls wrote writes claimed quoted according sagte dit dijo".split())
-#: Insults that need no label; others are learned.
-INSULTS = tuple("idiot moron imbecile stupid dumb loser scum trash clown pathetic worthless disgusting dummkopf idiota".split())
 THREATS = frozenset("kill hurt destroy beat stab shoot burn punch".split())
 #: Words that negation reaches, and words over which a threat needs a target.
 NEGATION_REACH = 4
@@ -187,8 +185,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     rows = map_texts(sample.where("label = 1"), "text", incidence, "id long, terms array<string>").collect()
     owned = {r.id: r.terms for r in sorted(rows)}
-    learned = _choose_insults(owned, precision, max(2.0, len(owned) / 200))
-    insults = tuple(dict.fromkeys([*INSULTS, *learned]))
+    insults = _choose_insults(owned, precision, max(2.0, len(owned) / 200))
     found = score_features(sample, insults).select("row.label", "features").collect()
     if not found:
         return Grammar(insults, (START, *FEATURES.values()))
