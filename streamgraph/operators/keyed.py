@@ -148,6 +148,35 @@ def latest_snapshots(
     return expanded.select(tick_start.alias("tick_start"), "key", "value")
 
 
+def last_by_tick(records: DataFrame, tick_seconds: int = 1) -> DataFrame:
+    """``key, tick, partition, offset, value``: each key's last record in each
+    interval, numbered from the epoch. Records without a key don't count."""
+    tick = F.floor(F.unix_micros("timestamp") / F.lit(int(tick_seconds) * 1_000_000)).cast("long")
+    last = records.where(F.col("key").isNotNull()).groupBy("key", tick.alias("tick")).agg(F.max(F.struct("partition", "offset", "value")).alias("l"))
+    return last.select("key", "tick", "l.partition", "l.offset", "l.value")
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame, tick_seconds: int = 1) -> DataFrame:
+    """The rows of :func:`latest_snapshots` that ``new`` adds or may change.
+
+    Both inputs come from :func:`last_by_tick`, ``old`` from all records so
+    far. A tick not seen before gives a row for every key; a late record gives
+    new rows for its own key at the ticks from its own on. Of the time before
+    the first tick in ``new`` only each key's last value is used.
+    """
+    micros = F.lit(int(tick_seconds) * 1_000_000)
+    start = new.agg(F.min("tick")).first()[0] or 0
+    last = old.where(F.col("tick") < start).groupBy("key").agg(F.max(F.struct("tick", "partition", "offset", "value")).alias("l"))
+    before = last.select("key", F.lit(start - 1).cast("long").alias("tick"), "l.partition", "l.offset", "l.value")
+    rows = before.unionByName(old.where(F.col("tick") >= start)).unionByName(new)
+    snapshots = latest_snapshots(rows.withColumn("timestamp", F.timestamp_micros(F.col("tick") * micros)), tick_seconds)
+    snapshots = snapshots.withColumn("tick", F.floor(F.unix_micros("tick_start") / micros)).where(F.col("tick") >= start)
+    known = old.where(F.col("tick") >= start).select("tick", F.lit(True).alias("known")).distinct()
+    changed = new.groupBy("key").agg(F.min("tick").alias("changed_from"))
+    rows = snapshots.join(known, "tick", "left").join(changed, "key", "left")
+    return rows.where(F.col("known").isNull() | (F.col("tick") >= F.col("changed_from"))).select("tick_start", "key", "value")
+
+
 def _protocol_scan(records: DataFrame, clock: str | None, chunk_offsets: int) -> DataFrame:
     """Per record, what the text protocol's state depends on.
 

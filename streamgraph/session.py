@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,9 @@ RECOMMENDED_CONF = {
 }
 
 
+_made_here: ContextVar[list | None] = ContextVar("made_here", default=None)
+
+
 def build_session(app_name: str = "streamgraph", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
@@ -72,5 +78,24 @@ def new_folder(spark: SparkSession, name: str) -> str:
     except Exception:  # a remote session has no JVM of its own; its server's owner clears the folder
         return path
     folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(folder)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.deleteOnExit(folder)
+    if (made := _made_here.get()) is not None:
+        made.append((files, folder))
     return path
+
+
+@contextmanager
+def discard_tables() -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes inside this block at
+    its end rather than at the application's. A stream's micro-batches use it,
+    as their application may never end."""
+    made: list = []
+    token = _made_here.set(made)
+    try:
+        yield
+    finally:
+        _made_here.reset(token)
+        for files, folder in made:
+            files.delete(folder, True)
+            files.cancelDeleteOnExit(folder)

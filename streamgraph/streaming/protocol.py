@@ -1,9 +1,9 @@
 """The running minimum's original text protocol as a stateful stream.
 
 The protocol is an order-dependent fold (an error nests every later value
-into the state), so it runs per key in ``applyInPandasWithState``: each
-micro-batch's rows of a key are gathered, sorted by (partition, offset) and
-folded onto the key's stored text. Spark shuffles by key and keeps the state;
+into the state), so it runs as an ordered reducer: each micro-batch's
+rows of a key are gathered, sorted by (partition, offset) and folded onto the
+key's stored text. Spark shuffles by key and keeps the state;
 the fold itself is the small helper :func:`fold_step`.
 """
 
@@ -12,22 +12,20 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamgraph.functions.clock import STAMP_PATTERN
 from streamgraph.sources.tables import RECORD_ID
 from streamgraph.sources.topics import KafkaTopic, stream_records
 from streamgraph.streaming.runner import checkpoint_for, start_foreach_batch
+from streamgraph.streaming.stateful import reduce_by_key
 
 _LONG = re.compile(r"[+-]?[0-9]+\Z", re.ASCII)
 _MIN_LONG, _MAX_LONG = -(1 << 63), (1 << 63) - 1
 
 STATE_SCHEMA = "state string, records long, errors long, error_value string, error_partition int, error_offset long"
-OUTPUT_SCHEMA = f"key string, {STATE_SCHEMA}"
 
 
 class Fold(NamedTuple):
@@ -73,14 +71,8 @@ def fold_step(fold: Fold | None, value: str, stamp: str, partition: int = 0, off
     return Fold(f"{n}_{winner[1]}_end:{stamp}", fold.records + 1)
 
 
-def _fold_group(key, pdfs, state):
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
-    fold = Fold(*state.get) if state.exists else None
-    for value, stamp, partition, offset in zip(rows["value"], rows["stamp"], rows["partition"].tolist(), rows["offset"].tolist()):
-        fold = fold_step(fold, value, stamp, partition, offset)
-    state.update(tuple(fold))
-    out = pd.DataFrame([(key[0], *fold)], columns=["key", *Fold._fields])
-    yield out.astype({"error_partition": "Int32", "error_offset": "Int64"})
+def _step(state: tuple | None, row) -> Fold:
+    return fold_step(Fold(*state) if state else None, row.value, row.stamp, row.partition, row.offset)
 
 
 def text_protocol_stream(
@@ -100,9 +92,7 @@ def text_protocol_stream(
     rows = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "key", "value", "partition", "offset", stamp.alias("stamp")
     )
-    states = rows.groupBy("key").applyInPandasWithState(
-        _fold_group, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    states = reduce_by_key(rows, _step, STATE_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         publish_batch(batch, batch_id, target, batch.columns)

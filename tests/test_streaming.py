@@ -2,6 +2,7 @@
 restarts lose and repeat nothing, and following from the end skips what was
 already there."""
 
+import datetime
 import os
 import time
 from collections import Counter
@@ -11,13 +12,16 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from streamgraph.operators.keyed import latest_by_key, minimum_by_key, minimum_text_protocol, rejected_readings, valid_readings
+from streamgraph.operators.keyed import latest_by_key, latest_snapshots, minimum_by_key, minimum_text_protocol, rejected_readings, valid_readings
 from streamgraph.operators.records import distinct_records
 from streamgraph.plans.topic_jobs import add_prefix_keyless, grep_records
+from streamgraph.sinks.topics import publish_batch
 from streamgraph.sources.tables import RECORD_SCHEMA
 from streamgraph.sources.topics import FileTopic
 from streamgraph.streaming import jobs
 from streamgraph.streaming.protocol import Fold, text_protocol_stream
+from streamgraph.streaming.runner import start_foreach_batch
+from streamgraph.streaming.stateful import process_by_key, reduce_by_key
 
 
 def split_by_offset(path, topic, parts=3):
@@ -172,7 +176,8 @@ def test_latest_value_table_equals_batch(spark, sf001, scratch):
     src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
     for i, p in enumerate(pieces):
         stage(src_dir, p, i)
-    drain(jobs.latest_value_by_key(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
+        if i:  # the second start goes on with the third file
+            drain(jobs.latest_value_by_key(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
     got = bag(jobs.read_latest_value_table(spark, out).collect())
     want = bag(latest_by_key(batch_of(spark, pieces)).collect())
     assert got == want
@@ -235,20 +240,76 @@ def test_rewrite_publish_from_the_end(spark, sf001, scratch):
     assert all(k == "my_key" and "job" not in v for (_, _, k, v) in got)
 
 
-def test_snapshot_stream_publishes_every_key_each_batch(spark, sf001, scratch):
-    pieces = split_by_offset(os.path.join(sf001, "chat_records.parquet"), "chat.lines")
+CHAT = "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+
+
+def stage_rows(folder, rows, i):
+    """Stage ``(key, value, offset, second)`` rows as one file of a topic."""
+    day = datetime.datetime(2026, 11, 15, tzinfo=datetime.timezone.utc)
+    columns = {
+        "key": [r[0] for r in rows], "value": [r[1] for r in rows], "topic": ["t"] * len(rows),
+        "partition": pa.array([0] * len(rows), pa.int32()), "offset": [r[2] for r in rows],
+        "timestamp": pa.array([day + datetime.timedelta(seconds=r[3]) for r in rows], pa.timestamp("us", "UTC")),
+    }
+    stage(folder, pa.table(columns), i)
+
+
+def snapshots_by_hand(rows):
+    """Every tick and key with its value, one record at a time."""
+    out = {}
+    for tick in {r[3] for r in rows if r[0] is not None}:
+        for key in {r[0] for r in rows if r[0] is not None and r[3] <= tick}:
+            last = max((r[3], r[2], r[1]) for r in rows if r[0] == key and r[3] <= tick)
+            out[tick, key] = last[2]
+    return out
+
+
+def test_snapshot_stream_follows_record_time(spark, scratch):
+    batches = [
+        [("a", "a1", 1, 10), ("b", "b1", 2, 10), (None, "x", 3, 11)],
+        [("a", "a2", 4, 12), ("c", "c1", 5, 14), ("a", "a2", 4, 12)],
+        [("b", "late", 6, 11), ("c", "early", 7, 5), ("a", "a3", 8, 12)],
+    ]
     src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
-    for i, p in enumerate(pieces):
-        stage(src_dir, p, i)
-    drain(jobs.latest_value_snapshots(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
-    snaps = spark.read.parquet(out)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    assert last >= 2
-    got = bag(snaps.where(F.col("batch_id") == last).select("key", "value").collect())
-    want = bag(latest_by_key(batch_of(spark, pieces)).select("key", "value").collect())
+    for i, rows in enumerate(batches):
+        stage_rows(src_dir, rows, i)
+        drain(jobs.latest_value_snapshots(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
+    second = (F.unix_seconds("tick_start") % 86400).alias("tick")
+    want = snapshots_by_hand([r for rows in batches for r in rows])
+    got = {(r.tick, r.key): r.value for r in jobs.read_snapshots(spark, out).select(second, "key", "value").collect()}
     assert got == want
-    sizes = [r["count"] for r in snaps.groupBy("batch_id").count().orderBy("batch_id").collect()]
-    assert sizes == sorted(sizes)
+    batch = latest_snapshots(spark.read.parquet(src_dir))
+    assert {(r.tick, r.key): r.value for r in batch.select(second, "key", "value").collect()} == want
+
+
+def test_user_processor_keeps_state_and_uses_its_timer(spark, scratch):
+    src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
+
+    def add(key, rows, state):
+        total = (state[0] if state else 0) + len(rows)
+        return (total,), [(key, "rows", total)]
+
+    def report(key, state):
+        return None, [(key, "timer", state[0])]
+
+    for i, rows in enumerate([[("a", "x", 1, 0), ("a", "y", 2, 0)], [("b", "z", 3, 0)], [("a", "w", 4, 0)]]):
+        stage_rows(src_dir, rows, i)
+        stream = spark.readStream.schema(CHAT).parquet(src_dir)
+        counted = process_by_key(stream, add, "total long", "key string, why string, total long", report, timer_ms=1)
+        drain(start_foreach_batch(counted, lambda batch, n: publish_batch(batch, n, out, batch.columns), cp, {"once": True}, "update"))
+    got = bag(spark.read.parquet(out).select("key", "why", "total").collect())
+    # the timer of "a" fires while only "b" has rows, and "a" then starts anew
+    assert got[("a", "rows", 2)] == got[("a", "timer", 2)] == got[("a", "rows", 1)] == got[("b", "timer", 1)] == 1
+
+
+def test_ordered_reducer_goes_on_after_a_restart(spark, scratch):
+    src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
+    join = lambda state, row: ((state[0] if state else "") + row.value,)
+    for i, rows in enumerate([[("a", "2", 2, 0), ("a", "1", 1, 0), ("b", "5", 5, 0)], [("a", "4", 4, 0), ("a", "3", 3, 0)]]):
+        stage_rows(src_dir, rows, i)
+        joined = reduce_by_key(spark.readStream.schema(CHAT).parquet(src_dir), join, "text string")
+        drain(start_foreach_batch(joined, lambda batch, n: publish_batch(batch, n, out, batch.columns), cp, "available-now", "update"))
+    assert bag(final_rows(spark, out, ["key"]).collect()) == bag([("a", "1234"), ("b", "5")])
 
 
 def test_runner_helpers(spark):
