@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamgraph.operators.keyed import latest_by_key, latest_snapshots, minimum_by_key, minimum_text_protocol, rejected_readings, valid_readings
 from streamgraph.operators.records import distinct_records
 from streamgraph.plans.topic_jobs import add_prefix_keyless, grep_records
-from streamgraph.sinks.topics import publish_batch
+from streamgraph.sinks.topics import drop_published, first_tried, publish_batch, with_origin
 from streamgraph.sources.tables import RECORD_SCHEMA
 from streamgraph.sources.topics import FileTopic
 from streamgraph.streaming import jobs
@@ -321,3 +321,19 @@ def test_runner_helpers(spark):
     assert trigger_options("2 seconds") == {"processingTime": "2 seconds"}
     assert trigger_options("available-now") == {"availableNow": True}
     assert trigger_options(None) == {}
+
+
+def test_replayed_batch_sends_only_what_the_topic_lacks(spark, scratch):
+    topic, cp = os.path.join(scratch, "topic"), os.path.join(scratch, "cp")
+    rows = [(p, o, f"v{o}") for p in (0, 1) for o in range(5)]
+    batch = with_origin(spark.createDataFrame(rows, "partition int, offset long, value string"), cp)
+    assert first_tried(spark, cp, 7) is None
+    # the first try fails after some records; another job's records lie between them
+    batch.where("offset < 3").write.parquet(topic)
+    with_origin(batch.drop("headers"), "other").write.mode("append").parquet(topic)
+    batch.withColumn("headers", F.lit(None).cast(batch.schema["headers"].dataType)).write.mode("append").parquet(topic)
+    assert first_tried(spark, cp, 7) <= time.time() * 1000
+    assert first_tried(spark, cp, 8) is None
+    left = drop_published(batch, spark.read.parquet(topic))
+    assert left.columns == batch.columns
+    assert sorted((r.partition, r.offset) for r in left.collect()) == [(0, 3), (0, 4), (1, 3), (1, 4)]
