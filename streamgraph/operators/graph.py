@@ -2,20 +2,21 @@
 
 A graph is two DataFrames: ``vertices (id, <attributes>)`` and directed
 ``edges (src, dst, <attributes>)``. Parallel edges and self-loops are allowed.
-Nothing here iterates: every operator is a fixed number of joins and
-aggregations. Sides that are looked up by vertex are written once and read
+Every operator but :func:`distances` and :func:`families` is a fixed number of
+joins and aggregations. Sides that are looked up by vertex are written once and read
 back, which lets adaptive execution split a hub's rows over several tasks.
 """
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgraph.operators.components import connected_components
-from streamgraph.session import materialize
+from streamgraph.session import materialize, new_folder
 
 #: Attributes given to an edge endpoint that has no vertex row.
 DEFAULT_VERTEX = {"name": "John Doe", "position": "Missing"}
@@ -255,6 +256,29 @@ def families(edges: DataFrame, label: str) -> DataFrame:
     return named.join(sizes, "family_id").select("id", "family_id", "members")
 
 
+def distances(links: DataFrame, start: int) -> DataFrame:
+    """``id, distance``: the fewest links from ``start`` to each id that can be
+    reached; ``links`` (``src, dst``) are used in both directions.
+
+    Each round writes the ids one link further out. They are next to the
+    last round's ids, so only those of the last two rounds need be left out,
+    and a round costs what its own ids and their links cost.
+    """
+    spark = links.sparkSession
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = materialize(both.where("src != dst").distinct(), "links")
+    folder = new_folder(spark, "distances")
+    step = lambda n: f"{folder}/distance={n}"
+    spark.range(1).select(F.lit(start).cast("long").alias("id")).write.parquet(step(0))
+    for n in itertools.count(1):
+        last = spark.read.schema("id long").parquet(*[step(i) for i in range(max(0, n - 2), n)])
+        reached = spark.read.schema("id long").parquet(step(n - 1))
+        further = both.join(reached.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id")).distinct()
+        further.join(last, "id", "left_anti").write.parquet(step(n))
+        if spark.read.schema("id long").parquet(step(n)).isEmpty():
+            return spark.read.schema("id long, distance long").parquet(folder)
+
+
 @dataclass
 class PropertyGraph:
     """A directed multigraph with vertex and edge attributes.

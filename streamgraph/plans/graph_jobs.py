@@ -219,3 +219,12 @@ def supervisor_families(spark: SparkSession, data_dir: str, label: str = "superv
     """Academic families: per person on a supervisor relation, the smallest id
     linked to them by such relations and the number of people so linked."""
     return G.families(read_table(spark, data_dir, "relations"), label)
+
+
+def coauthor_distance(spark: SparkSession, data_dir: str, start: int = 1000, label: str = "coauthor") -> DataFrame:
+    """Per graph vertex, the fewest co-author links from person ``start``:
+    ``id, distance``; NULL where no chain of links leads."""
+    graph = property_graph(spark, data_dir)
+    ids = graph.vertices.select("id").unionByName(G.endpoint_ids(graph.edges)).where("id is not null").distinct()
+    found = G.distances(graph.edges.where(F.col("attr") == label).select("src", "dst"), start)
+    return ids.join(found, "id", "left")

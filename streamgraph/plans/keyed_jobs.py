@@ -27,6 +27,7 @@ from streamgraph.operators.keyed import (
 )
 from streamgraph.operators.records import distinct_records, explode_tokens
 from streamgraph.operators.scans import running_count
+from streamgraph.operators.user_logic import ordered_reduce
 from streamgraph.plans.topic_jobs import CHAT, READINGS, topic_dump
 from streamgraph.sinks.topics import publish_batch
 from streamgraph.sources.topics import read_records
@@ -129,3 +130,17 @@ def latest_value_snapshots(spark: SparkSession, data_dir: str, topic: str = CHAT
     value: ``tick_start, key, value``."""
     recs = _chat(spark, data_dir, topic).select("key", "value", "partition", "offset", "timestamp")
     return latest_snapshots(recs, tick_seconds)
+
+
+def smooth(level: float, reading: float) -> float:
+    """The exponentially smoothed level after one more reading."""
+    return 0.9 * level + 0.1 * reading
+
+
+def smoothed_sensor_level(spark: SparkSession, data_dir: str, topic: str = READINGS, reducer=smooth) -> DataFrame:
+    """Each sensor's valid readings folded in record order by ``reducer(level,
+    reading)``, from the first reading on: ``key, level, readings``."""
+    recs = distinct_records(_readings(spark, data_dir, topic), ["key", "value", "partition", "offset"])
+    readings = valid_readings(recs).withColumn("n", F.col("n").cast("double"))
+    folded = ordered_reduce(readings, "key", "n", reducer, out_type="double")
+    return folded.select("key", F.col("state").alias("level"), F.col("records").alias("readings"))

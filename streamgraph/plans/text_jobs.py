@@ -8,10 +8,11 @@ and write their output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from streamgraph.operators.aggregates import count_lines_by_term, token_counts
-from streamgraph.operators.records import filter_contains
+from streamgraph.operators.records import explode_tokens, filter_contains
 from streamgraph.sinks.files import save_text_pairs
 from streamgraph.sources.tables import read_table
 from streamgraph.sources.text import read_lines
@@ -55,6 +56,29 @@ def grep_lines(spark: SparkSession, data_dir: str, term: str = "dog") -> DataFra
     return filter_contains(lines, term)
 
 
+def characteristic_words(lines: DataFrame, top: int = 10) -> DataFrame:
+    """Per file, the words that set it apart from the others: ``file_path, place,
+    word, count, files, score``.
+
+    The score (TF-IDF) is a word's count in the file times the logarithm of
+    all files over those that hold the word. Ties go to the smaller word; empty
+    words don't count; a file without words counts as a file only.
+    """
+    words = explode_tokens(lines.select("file_path", "value"), "value", " ", token_col="word").where("word != ''")
+    counts = words.groupBy("file_path", "word").agg(F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.agg(F.count_distinct("file_path")).first()[0]
+    score = F.round(F.col("count") * F.log(F.lit(float(total)) / F.col("files")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score)
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("place", place).where(F.col("place") <= top).select("file_path", "place", "word", "count", "files", "score")
+
+
+def characteristic_words_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most characteristic words of each file of the corpus lines."""
+    return characteristic_words(read_table(spark, data_dir, "corpus_lines"))
+
+
 def run_word_count(spark: SparkSession, input_paths, output_path: str) -> DataFrame:
     """Count the words of text files and save ``(word,count)`` lines to a new folder."""
     counts = word_counts(read_lines(spark, input_paths).select("value"))

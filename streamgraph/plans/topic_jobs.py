@@ -12,14 +12,14 @@ re-delivered copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamgraph.functions import concat_text, split_keep_leading
 from streamgraph.operators.aggregates import sampled_match_estimate, token_counts
-from streamgraph.operators.records import distinct_records, filter_contains, rewrite_values
+from streamgraph.operators.records import distinct_records, explode_tokens, filter_contains, rewrite_values
 from streamgraph.operators.scans import running_aggregates
-from streamgraph.sinks.files import save_json_lines
+from streamgraph.sinks.files import save_json_lines, write_quarantine
 from streamgraph.sources.tables import RECORD_SCHEMA, table_path
 from streamgraph.sources.topics import FileTopic, read_offset_range, read_records
 
@@ -288,3 +288,108 @@ def keys_spanning_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the metrics dump that appear in more than one partition."""
     recs = distinct_records(read_records(spark, topic_dump(data_dir, "metric_records", None)), ["key"])
     return keys_in_several_partitions(recs)
+
+
+def parse_measurements(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(measurements, rejected)`` of records ``<host>, <metric>, <job>, <number>``.
+
+    Spaces around the four fields and commas at the end don't matter. A
+    measurement has ``day`` (UTC), ``job``, ``metric`` and ``number``; a record of
+    any other form, a NULL value included, is rejected as it is.
+    """
+    fields = F.transform(split_keep_leading(F.col("value"), ","), lambda f: F.trim(f))
+    fits = (F.size("_f") == 4) & ~F.array_contains("_f", "") & F.get("_f", F.lit(3)).rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
+    parsed = records.withColumn("_f", fields).withColumn("_fits", F.coalesce(fits, F.lit(False)))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    measured = parsed.where("_fits").select(
+        day.alias("day"), F.col("_f")[2].alias("job"), F.col("_f")[1].alias("metric"), F.col("_f")[3].cast("double").alias("number")
+    )
+    return measured, parsed.where("not _fits").drop("_f", "_fits")
+
+
+def daily_summary(measured: DataFrame) -> DataFrame:
+    """Per day, job and metric: ``measurements, min_value, max_value, mean_value,
+    p95_value``, the last the smallest number that 95 % don't exceed.
+
+    Equal numbers are counted before any group is put together; its distinct
+    numbers are then sorted, not held in memory.
+    """
+    group = ["day", "job", "metric"]
+    counted = measured.groupBy(*group, "number").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*group)
+    up_to = F.sum("n").over(whole.orderBy("number"))
+    placed = counted.withColumn("up_to", up_to).withColumn("total", F.sum("n").over(whole))
+    return placed.groupBy(*group).agg(
+        F.sum("n").alias("measurements"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+        (F.sum(F.col("n") * F.col("number")) / F.sum("n")).alias("mean_value"),
+        F.min(F.when(100 * F.col("up_to") >= 95 * F.col("total"), F.col("number"))).alias("p95_value"),
+    )
+
+
+def job_metric_daily_summary(spark: SparkSession, data_dir: str, topic: str = METRICS) -> DataFrame:
+    """Measurements of the metrics topic, summarised per day, job and metric."""
+    recs = read_records(spark, topic_dump(data_dir, "metric_records", topic))
+    measured, _ = parse_measurements(distinct_records(recs, ["value", "timestamp"]))
+    return daily_summary(measured)
+
+
+def run_job_metric_daily_summary(spark: SparkSession, src, quarantine_path: str) -> DataFrame:
+    """Summarise a topic's measurements; write the records that are none to a
+    new quarantine folder."""
+    measured, rejected = parse_measurements(distinct_records(read_records(spark, src)))
+    write_quarantine(rejected, quarantine_path)
+    return daily_summary(measured)
+
+
+def trending_words(records: DataFrame, top: int = 10) -> DataFrame:
+    """Per hour (UTC), the words whose use rose most against the hour before:
+    ``hour_start, place, word, count, previous_count, score``.
+
+    With ``c`` uses now and ``p`` before, the score is ``(c - p)^2 / (p + 1)``;
+    ties go to the larger count, then to the smaller word. ``records`` must hold
+    each record once. Words are lower-cased; the empty one doesn't count.
+    """
+    hour = F.floor(F.unix_seconds("timestamp") / 3600).alias("hour")
+    words = explode_tokens(records.select(hour, "value"), "value", " ", lower=True, token_col="word").where("word != ''")
+    counts = words.groupBy("hour", "word").agg(F.count(F.lit(1)).alias("n"))
+    # every count is its own hour's and the next one's previous count
+    later = F.explode(F.array(F.lit(0), F.lit(1))).alias("later")
+    pairs = counts.select("*", later).groupBy((F.col("hour") + F.col("later")).alias("hour"), "word").agg(
+        F.sum(F.col("n") * (1 - F.col("later"))).alias("count"), F.sum(F.col("n") * F.col("later")).alias("previous_count")
+    )
+    rise = (F.col("count") - F.col("previous_count")).cast("double")
+    scored = pairs.where("count > previous_count").withColumn("score", rise * rise / (F.col("previous_count") + 1))
+    place = F.row_number().over(Window.partitionBy("hour").orderBy(F.desc("score"), F.desc("count"), "word"))
+    listed = scored.withColumn("place", place).where(F.col("place") <= top)
+    return listed.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "place", "word", "count", "previous_count", "score")
+
+
+def trending_chat_words(spark: SparkSession, data_dir: str, topic: str = CHAT) -> DataFrame:
+    """The ten words that rose most in each hour of the chat topic."""
+    recs = read_records(spark, topic_dump(data_dir, "chat_records", topic))
+    return trending_words(distinct_records(recs, ["value", "timestamp"]))
+
+
+def silences(records: DataFrame, limit_seconds: int = 6 * 3600) -> DataFrame:
+    """Spans of more than ``limit_seconds`` in which a key sent nothing:
+    ``key, last_seen, resumed_at``, the last NULL if it is silent to the end.
+
+    The end is the latest timestamp of all ``records``, null keys included.
+    No silence fits inside a stretch of ``limit_seconds``, so a key's first and
+    last timestamps in each such stretch are all that is compared.
+    """
+    at = F.unix_micros("timestamp")
+    limit = int(limit_seconds) * 1_000_000
+    stretch = F.floor(at / limit).alias("stretch")
+    end = records.agg(F.max(at)).first()[0]
+    active = records.where("key is not null").groupBy("key", stretch).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    following = F.lead("first").over(Window.partitionBy("key").orderBy("stretch"))
+    gaps = active.withColumn("next", following).where(F.coalesce("next", F.lit(end)) - F.col("last") > limit)
+    return gaps.select("key", F.timestamp_micros("last").alias("last_seen"), F.timestamp_micros("next").alias("resumed_at"))
+
+
+def silent_host_alerts(spark: SparkSession, data_dir: str, topic: str = METRICS) -> DataFrame:
+    """Hosts of the metrics topic that fell silent for more than six hours."""
+    return silences(read_records(spark, topic_dump(data_dir, "metric_records", topic)).select("key", "timestamp"))

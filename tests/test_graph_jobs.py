@@ -158,3 +158,28 @@ def test_run_functions_print_and_quarantine(spark, sf001, scratch, capsys):
     users = graph_jobs.run_parse_user_file(spark, users_path, os.path.join(scratch, "q_users"))
     assert users.collect() == [(1, "ann")]
     assert sorted(r.line for r in spark.read.parquet(os.path.join(scratch, "q_users")).collect()) == ["2,", "x,bob"]
+
+
+def test_distances_match_a_search_in_memory(spark):
+    # a long chain, a loop, repeated links both ways, and a part out of reach
+    links = [(i, i + 1) for i in range(1, 9)] + [(9, 4), (4, 9), (2, 2), (20, 21)]
+    near = {}
+    for a, b in links + [(b, a) for a, b in links]:
+        near.setdefault(a, set()).add(b)
+    want, last = {3: 0}, {3}
+    while last:
+        last = {b for a in last for b in near[a]} - set(want)
+        want |= dict.fromkeys(last, max(want.values()) + 1)
+    edges = spark.createDataFrame(links, "src long, dst long")
+    assert {r.id: r.distance for r in G.distances(edges, 3).collect()} == want
+
+
+def test_coauthor_distance_covers_every_vertex(spark, sf001):
+    found = {r.id: r.distance for r in graph_jobs.coauthor_distance(spark, sf001).collect()}
+    graph = graph_jobs.property_graph(spark, sf001)
+    assert found.keys() == {r.id for r in graph.vertex_set.select("id").collect()}
+    assert found.get(1000) in (0, None)
+    for link in graph.edges.where("attr = 'coauthor'").collect():
+        a, b = found[link.src], found[link.dst]
+        assert a == b or abs(a - b) == 1
+    assert set(graph_jobs.coauthor_distance(spark, sf001, start=-5).select("distance").distinct().collect()) == {(None,)}

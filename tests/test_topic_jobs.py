@@ -124,3 +124,29 @@ def test_keys_in_several_partitions(spark):
     df = distinct_records(records(spark, rows))
     got = [tuple(r) for r in topic_jobs.keys_in_several_partitions(df).collect()]
     assert got == [("ops.metrics", "a", 2, 2)]
+
+
+def test_measurements_are_told_from_other_records(spark):
+    good = ["job-sm, cpu, job7, 12.50,", "h,m,j,-3", "h,m,j,0.0,,"]
+    bad = [None, "", "h,m,j,1, ", "h,,j,1", "h,m,j,+1", "h,m,j,1.", "h,m,j,1\n", "h,m,j,1,x", "h,m,j"]
+    at = dt.datetime(2026, 1, 2, 23, 59, 59, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame([(v, at) for v in good + bad], "value string, timestamp timestamp")
+    measured, rejected = topic_jobs.parse_measurements(records)
+    assert sorted(tuple(r) for r in measured.collect()) == [
+        (at.date(), "j", "m", -3.0), (at.date(), "j", "m", 0.0), (at.date(), "job7", "cpu", 12.5)
+    ]
+    assert {r.value for r in rejected.collect()} == set(bad) and rejected.columns == records.columns
+
+
+def test_silences_at_the_limit_and_to_the_end(spark):
+    hours = {"a": [0, 6, 12.5, 20], "b": [1], None: [20, 26.5], "c": [26]}
+    start = dt.datetime(2026, 1, 1, 3)
+    when = lambda h: start + dt.timedelta(hours=h)
+    rows = [(k, h * 3600) for k, hs in hours.items() for h in map(float, hs)]
+    records = spark.createDataFrame(rows, "key string, s double").select(
+        "key", (F.lit("2026-01-01 03:00:00").cast("timestamp") + F.make_dt_interval(secs=F.col("s").cast("decimal(18,6)"))).alias("timestamp")
+    )
+    text = lambda c: F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    found = topic_jobs.silences(records).select("key", text("last_seen"), text("resumed_at")).collect()
+    want = {("a", 6, 12.5), ("a", 12.5, 20), ("a", 20, None), ("b", 1, None)}
+    assert {tuple(r) for r in found} == {(k, str(when(a)), None if b is None else str(when(b))) for k, a, b in want}
