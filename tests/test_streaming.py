@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamgraph.operators.keyed import latest_by_key, latest_snapshots, minimum_by_key, minimum_text_protocol, rejected_readings, valid_readings
 from streamgraph.operators.records import distinct_records
+from streamgraph.plans.keyed_jobs import smoothed_sensor_level
 from streamgraph.plans.topic_jobs import add_prefix_keyless, grep_records
 from streamgraph.sinks.topics import drop_published, first_tried, publish_batch, with_origin
 from streamgraph.sources.tables import RECORD_SCHEMA
@@ -337,3 +338,32 @@ def test_replayed_batch_sends_only_what_the_topic_lacks(spark, scratch):
     left = drop_published(batch, spark.read.parquet(topic))
     assert left.columns == batch.columns
     assert sorted((r.partition, r.offset) for r in left.collect()) == [(0, 3), (0, 4), (1, 3), (1, 4)]
+
+
+def test_smoothed_level_across_restart_equals_batch(spark, sf001, scratch):
+    pieces = split_by_offset(os.path.join(sf001, "reading_records.parquet"), "sensor.readings")
+    src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
+    for i, p in enumerate(pieces):
+        stage(src_dir, p, i)
+        if i:  # the second start goes on with the third file
+            drain(jobs.smoothed_level(spark, FileTopic(src_dir), out, cp, "available-now", max_files_per_trigger=1))
+    got = {r.key: (r.readings, round(r.level, 6)) for r in final_rows(spark, out, ["key"]).collect()}
+    want = {r.key: (r.readings, round(r.level, 6)) for r in smoothed_sensor_level(spark, sf001).collect()}
+    assert got == want and len(want) > 1
+
+
+def test_silent_hosts_timers_survive_a_restart(spark, scratch):
+    src_dir, out, cp = (os.path.join(scratch, x) for x in ("src", "out", "cp"))
+    start = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+
+    def send(i, *records):
+        rows = [(k, "x", "t", 0, i * 10 + j, start + datetime.timedelta(hours=h)) for j, (k, h) in enumerate(records)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(src_dir)
+        drain(jobs.silent_hosts(spark, FileTopic(src_dir), out, cp, "available-now"))
+
+    send(0, ("a", 0), ("b", 1), ("b", 6))
+    send(1, ("b", 8))  # moves record time past the timer of a
+    send(2, ("a", 9), ("b", 9))
+    hour = lambda c: (F.unix_seconds(c) - int(start.timestamp())) / 3600
+    found = spark.read.parquet(out).select("key", hour("last_seen"), hour("resumed_at")).collect()
+    assert Counter(map(tuple, found)) == Counter([("a", 0.0, None), ("a", 0.0, 9.0)])
