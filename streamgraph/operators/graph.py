@@ -2,8 +2,8 @@
 
 A graph is two DataFrames: ``vertices (id, <attributes>)`` and directed
 ``edges (src, dst, <attributes>)``. Parallel edges and self-loops are allowed.
-Every operator but :func:`distances` and :func:`families` is a fixed number of
-joins and aggregations. Sides that are looked up by vertex are written once and read
+Every operator but :func:`distances`, :func:`page_ranks` and :func:`families` is
+a fixed number of joins and aggregations. Sides that are looked up by vertex are written once and read
 back, which lets adaptive execution split a hub's rows over several tasks.
 """
 
@@ -20,6 +20,8 @@ from streamgraph.session import materialize, new_folder
 
 #: Attributes given to an edge endpoint that has no vertex row.
 DEFAULT_VERTEX = {"name": "John Doe", "position": "Missing"}
+#: Steps of a page rank between two written tables.
+STEPS_WRITTEN = 8
 
 
 def choose_vertex_rows(vertices: DataFrame, attrs: list[str]) -> DataFrame:
@@ -279,6 +281,47 @@ def distances(links: DataFrame, start: int) -> DataFrame:
             return spark.read.schema("id long, distance long").parquet(folder)
 
 
+def page_ranks(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """``id, rank`` per edge endpoint: ``1 - damping`` plus ``damping`` times what
+    its sources pass on, each its rank divided by its outgoing edges.
+
+    Repeated edges and self-loops count. Each step raises every rank towards the
+    solution. If no rise is more than ``high`` and less than ``low`` times the
+    one before it, this holds for all later rises too, so what they add up to
+    lies between two known multiples of the last one. The middle is returned
+    once it is within ``tolerance`` of each rank.
+    """
+    base = 1 - damping
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    parallel = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    shares = parallel.join(out, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("share"), F.lit(False).alias("own"))
+    # a row from each id to itself carries its earlier ranks along
+    ids = endpoint_ids(edges).select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("own"))
+    shares = materialize(shares.unionByName(ids), "rank-shares")
+    ranks = shares.where("own").select(F.col("src").alias("id"), F.lit(base).alias("rank"), F.lit(0.0).alias("before"))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        return shares.join(ranks.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
+            (base + damping * F.sum(F.col("share") * F.col("rank"))).alias("rank"),
+            F.max(F.when(F.col("own"), F.col("rank"))).alias("before"),
+            F.max(F.when(F.col("own"), F.col("before"))).alias("earlier"),
+        )
+
+    rise, risen = F.col("rank") - F.col("before"), F.col("before") - F.col("earlier")
+    ratio = F.when(risen > 1e-12 * F.col("rank"), rise / risen)  # less is rounding
+    while True:
+        for _ in range(STEPS_WRITTEN):
+            ranks = step(ranks)
+        ranks = materialize(ranks, "ranks")
+        low, high, part = ranks.agg(F.min(ratio), F.max(ratio), F.max(rise / F.col("rank"))).first()
+        if high is None:
+            return ranks.select("id", "rank")
+        if high < 1:
+            least, most = (r / (1 - r) for r in (max(0.0, low), high))
+            if part * (most - least) / 2 <= tolerance:
+                return ranks.select("id", (F.col("rank") + rise * (least + most) / 2).alias("rank"))
+
+
 @dataclass
 class PropertyGraph:
     """A directed multigraph with vertex and edge attributes.

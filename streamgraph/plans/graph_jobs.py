@@ -228,3 +228,10 @@ def coauthor_distance(spark: SparkSession, data_dir: str, start: int = 1000, lab
     ids = graph.vertices.select("id").unionByName(G.endpoint_ids(graph.edges)).where("id is not null").distinct()
     found = G.distances(graph.edges.where(F.col("attr") == label).select("src", "dst"), start)
     return ids.join(found, "id", "left")
+
+
+def page_rank_by_user_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence (PageRank) in the follower lines per user line whose id is in
+    them: ``user_id, name, rank``."""
+    ranks = G.page_ranks(parse_edge_list_file(spark, data_dir))
+    return parse_user_file(spark, data_dir).join(ranks.withColumnRenamed("id", "user_id"), "user_id").select("user_id", "name", "rank")

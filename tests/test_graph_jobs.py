@@ -183,3 +183,21 @@ def test_coauthor_distance_covers_every_vertex(spark, sf001):
         a, b = found[link.src], found[link.dst]
         assert a == b or abs(a - b) == 1
     assert set(graph_jobs.coauthor_distance(spark, sf001, start=-5).select("distance").distinct().collect()) == {(None,)}
+
+
+def test_page_ranks_solve_their_equations(spark, sf001):
+    edges = graph_jobs.parse_edge_list_file(spark, sf001)
+    pairs = [tuple(r) for r in edges.collect()] + [(-1, -1), (-1, -2), (-1, -2)]
+    found = {r.id: r.rank for r in G.page_ranks(spark.createDataFrame(pairs, "src long, dst long")).collect()}
+    out, ranks = Counter(a for a, _ in pairs), dict.fromkeys(itertools.chain(*pairs), 1.0)
+    for _ in range(200):
+        new = dict.fromkeys(ranks, 0.15)
+        for a, b in pairs:
+            new[b] += 0.85 * ranks[a] / out[a]
+        ranks = new
+    assert found.keys() == ranks.keys()
+    assert all(abs(found[i] - r) <= 1e-3 * r for i, r in ranks.items())
+
+
+def test_page_ranks_of_no_edges(spark):
+    assert G.page_ranks(spark.createDataFrame([], "src long, dst long")).count() == 0
