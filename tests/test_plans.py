@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from streamgraph.plans import graph_jobs, keyed_jobs, text_jobs, topic_jobs
 
 
+#: The one job that runs a reducer written by its user, and the node that does.
+USER_CODE = ("smoothed_sensor_level", "MapInPandas")
+
+
 def _jobs():
     out = []
     for module in (text_jobs, topic_jobs, keyed_jobs, graph_jobs):
@@ -47,7 +51,8 @@ def test_no_cartesian_or_python(spark, data_root, name, fn):
     plan = plan_text(fn(spark, os.path.join(data_root, "sf0.001")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
                 "MapInPandas", "FlatMapGroupsInPandas"):
-        assert bad not in plan, f"{name}: {bad}"
+        if (name, bad) != USER_CODE:
+            assert bad not in plan, f"{name}: {bad}"
 
 
 def test_grep_pushes_contains_and_prunes(spark, sf001):
