@@ -93,6 +93,26 @@ def test_benchmark_items_with_replaced_words(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_at_every_place_and_with_inserted_words(spark):
+    draw = random.Random(4)
+    words = lambda n: [f"t{draw.randrange(5000)}" for _ in range(n)]
+    items = {n: words(n) for n in (8, 9, 11, 12, 25, 40, 59, 150)}
+    texts, expected = [], []
+    for n, item in items.items():
+        for lead in range(3):
+            forms = [item]
+            if n >= 40:
+                half = n // 2
+                forms += [item[:half] + ["new"] + item[half:], item[:half] + item[half + 1 :], [w if i % 5 else "other" for i, w in enumerate(item)]]
+            for form, shared in zip(forms, (n, n, n - 1, n - len(item[::5]))):
+                expected.append((len(texts), n, shared))
+                texts.append(" ".join(words(30 + lead) + form + words(20)))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_passages(docs, benchmark).collect()
+    assert sorted((r.id, r.item_id, r.shared_words) for r in found) == expected
+
+
 def test_toxic_clauses_and_held_out_accuracy(spark):
     insults = frozenset(["idiot", "zorg*"])
     matches = toxicity.find_matches("You are an idiot. He said: she is no zorgling! I will kill you", insults)
