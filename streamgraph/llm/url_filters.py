@@ -8,6 +8,8 @@ or one of its aliases.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,10 @@ TRACKING = r"(?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\??[^#]*)"
 _CANONICAL = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\s\"'>]+)"
-_REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\bcontent\s*=\s*[\"']?[^\"'>]*?url\s*=\s*([^\s\"'>]+)"
+_REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\bcontent\s*=\s*[\"']?[^\"'>]*?url\s*=\s*[\"']?([^\s\"'>]+)"
+_BASE = r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\s\"'>]+)"
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
+_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*:)//([^/?#]*)([^?#]*)(\??[^#]*)(.*)"
 
 
 def host(url: Column) -> Column:
@@ -43,13 +48,51 @@ def page_key(url: Column) -> Column:
     return F.when(host(url) != "", F.concat(host(url), F.regexp_replace(path(url), "/$", ""), query))
 
 
+def _once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), function), 1)
+
+
+def _parts(url: Column) -> Column:
+    """Scheme, host, path, query and fragment, each with its own marks."""
+    return F.array(*[F.regexp_extract(url, _PARTS, i) for i in range(1, 6)])
+
+
+def _without_dots(url: Column) -> Column:
+    """``url`` with the segments ``.`` and ``..`` of its path carried out."""
+    step = lambda kept, s: F.when(s == "..", F.slice(kept, F.lit(1), F.greatest(F.lit(1), F.size(kept) - 1))).when(s == ".", kept).otherwise(F.concat(kept, F.array(s)))
+    fold = lambda segments: F.array_join(F.aggregate(F.slice(segments, F.lit(2), F.size(segments)), F.array(F.lit("")), step), "/")
+    path_of = lambda p: _once(F.split(F.regexp_replace(p[2], r"/(\.\.?)$", "/$1/"), "/"), fold)
+    return F.when(url.rlike(r"^[^?#]*/\.\.?(?:[/?#]|$)"), _once(_parts(url), lambda p: F.concat(p[0], F.lit("//"), p[1], path_of(p), p[3], p[4]))).otherwise(url)
+
+
+def resolve(target: Column, base: Column) -> Column:
+    """The absolute address that ``target`` means on a page at ``base``."""
+
+    def join(p: Column) -> Column:
+        root = F.concat(p[0], F.lit("//"), p[1])
+        return (
+            F.when(target.rlike(_SCHEME), target)
+            .when(F.startswith(target, F.lit("//")), F.concat(p[0], target))
+            .when(F.startswith(target, F.lit("/")), F.concat(root, target))
+            .when(F.startswith(target, F.lit("?")), F.concat(root, p[2], target))
+            .when(F.startswith(target, F.lit("#")), F.concat(root, p[2], p[3], target))
+            .otherwise(F.concat(root, F.lit("/"), F.regexp_extract(p[2], "(?s)^/(.*/)", 1), target))
+        )
+
+    return _once(_once(_parts(base), join), _without_dots)
+
+
 def links_in_pages(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``source, target``: each page's address with the absolute address of
-    its canonical link and of its immediate redirect, if it has them."""
-    html = F.col(html_col)
-    targets = F.array(*[F.when(F.contains(F.lower(F.substring(html, 1, 100_000_000)), F.lit(word)), F.regexp_extract(html, pattern, 1)) for word, pattern in (("canonical", _CANONICAL), ("refresh", _REFRESH))])
-    found = pages.select(F.col(url_col).alias("source"), F.explode(targets).alias("target"))
-    return found.where(F.contains("target", F.lit("://")))
+    its canonical link and of its immediate redirect, if it has them. Relative
+    ones start from the page's address, or from its ``base`` element."""
+    html, url = F.col(html_col), F.col(url_col)
+    within = lambda word, pattern: F.when(F.contains(F.lower(html), F.lit(word)), F.regexp_extract(html, pattern, 1))
+    found = pages.select(url.alias("source"), html.alias("html"), F.explode(F.array(within("canonical", _CANONICAL), within("refresh", _REFRESH))).alias("target")).where("target != ''")
+    base = F.regexp_extract("html", _BASE, 1)
+    start = F.when(base != "", resolve(base, F.col("source"))).otherwise(F.col("source"))
+    return found.select("source", resolve(F.col("target"), start).alias("target")).where(F.col("target").rlike(_SCHEME + "//"))
 
 
 def _apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

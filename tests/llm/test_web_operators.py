@@ -26,6 +26,23 @@ def test_rules_and_aliases(spark):
     assert sorted(r.target for r in found.collect()) == ["http://b.org/", "http://bad.com/x/1"]
 
 
+def test_relative_links_start_from_the_page(spark):
+    base = "http://a.net/d/old?q=1#top"
+    expected = {
+        "/es/new": "http://a.net/es/new", "//b.org/x": "http://b.org/x", "new": "http://a.net/d/new", "../es/./new": "http://a.net/es/new", "../../..": "http://a.net/",
+        "?q=2": "http://a.net/d/old?q=2", "#end": "http://a.net/d/old?q=1#end", "https://c.org/a/../b?u=/../": "https://c.org/b?u=/../",
+    }
+    targets = spark.createDataFrame([(t,) for t in expected], "target string")
+    assert {r.target: r.found for r in targets.select("target", url_filters.resolve(F.col("target"), F.lit(base)).alias("found")).collect()} == expected
+    rows = [
+        (1, "http://a.net/old", "<meta http-equiv=refresh content=\"0; url='/es/new'\">"), (2, "http://b.net", "<link rel=canonical href=es/new>"),
+        (3, "http://c.net/x", '<base href="/es/"><link rel="canonical" href="new">'), (4, "http://d.net/x", "<link rel=canonical href=y>"), (5, None, "<link rel=canonical href=y>"),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.source: r.target for r in url_filters.links_in_pages(pages).collect()}
+    assert found == {"http://a.net/old": "http://a.net/es/new", "http://b.net": "http://b.net/es/new", "http://c.net/x": "http://c.net/es/new", "http://d.net/x": "http://d.net/y"}
+
+
 def test_marked_article(spark):
     page = (
         "<!DOCTYPE html><title>t</title><script>'<p>'</script><nav>menu</nav><div class='ad'>buy<div>now</div></div><article><h1>A&amp;B</h1>"
