@@ -148,7 +148,8 @@ def _choose_insults(owned: dict[int, list[str]], precision: dict[str, float], le
             break
         chosen.append(term)
         stem = term.rstrip("*")
-        related = lambda t: t.startswith(stem) or stem.startswith(t.rstrip("*"))
+        # words too short for a stem are related to no other
+        related = lambda t: min(len(stem), len(t.rstrip("*"))) >= STEM_CHARS[0] and (t.startswith(stem) or stem.startswith(t.rstrip("*")))
         holders = {t: d for t, d in holders.items() if not related(t)}
         for d in docs:
             weight[d] /= 2
@@ -166,7 +167,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def terms_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for doc, label, text in zip(*[batch.column(c).to_pylist() for c in ("id", "label", "text")]):
-            words = {w for w in _TOKENS.findall((text or "").lower()) if len(w) >= 4}
+            words = set(_TOKENS.findall((text or "").lower())) - _STOPS
             terms = sorted({term for w in words for term in _terms(w)})
             yield pa.RecordBatch.from_pydict({"id": pa.array([doc] * len(terms), pa.int64()), "label": pa.array([label] * len(terms), pa.int32()), "term": pa.array(terms, pa.string())})
 

@@ -130,3 +130,12 @@ def test_toxic_clauses_and_held_out_accuracy(spark):
     held = [(i, t) for i, _, t in rows if i % 3 == 0]
     assert len(scored) == 600 + len(ODD) and sum(scored[i] == t for i, t in held) >= 0.97 * len(held)
     assert not any(scored[900 + i] for i in range(len(ODD)))
+
+
+def test_short_insults_are_learned(spark):
+    draw = random.Random(6)
+    rows = [(i, " ".join([f"p{draw.randrange(100)}lain" for _ in range(40)] + ["the", "zog" if i % 4 == 0 else "and"]), int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.train(docs, docs.where("doc_id % 3 > 0"))
+    assert "zog" in grammar.insults and "the" not in grammar.insults
+    assert {r.id: r.predicted for r in toxicity.score(docs, grammar).collect()} == {i: toxic for i, _, toxic in rows}
