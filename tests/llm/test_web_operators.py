@@ -62,6 +62,15 @@ def test_repeats_of_a_host_go_on_unmarked_pages(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_an_unmarked_page_keep_their_text(spark):
+    article = " ".join(f"story{i}" for i in range(40))
+    footer = " ".join(f"legal{i}" for i in range(15))
+    texts = [article, article, article, article.replace("story20", "changed"), *[" ".join(f"p{n}w{i}" for i in range(20)) for n in range(2)]]
+    rows = [(i, f"http://h.org/{i}", f"<p>{text}</p><p>{footer}</p>") for i, text in enumerate(texts)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.id, r.text) for r in found) == list(enumerate(texts))
+
+
 def test_archives_round_trip(spark):
     rows = [(5, "http://a\r\nb", "é😀" * 90_000), (2, "u", "x" * 100), (3, None, "x" * 100), (4, "u", None), (8, "u", "short"), (9, "u", "short"), (11, "q", "WARC/1.1\r\n\r\n" * 9000), (11, "q", "WARC/1.1\r\n\r\n" * 9000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit(1))
