@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgraph.llm import decontamination, html_text, jaccard_join, mixing, pii, quality_rules, secret_scan, toxicity, url_filters, warc
+from streamgraph.llm import decontamination, html_text, jaccard_join, language_model, mixing, pii, quality_rules, secret_scan, toxicity, url_filters, warc
 from streamgraph.session import new_folder
 
 #: Address rules: host, path and verdict.
@@ -96,3 +96,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the credentials in its text."""
     return secret_scan.summarize(secret_scan.find_secrets(_table(spark, folder, "documents")))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely its text is by a model of four fifths of the
+    documents; the others are held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = lambda doc_id: F.crc32(doc_id.cast("string").cast("binary")) % 5 == 1
+    model = language_model.train(docs.where(~held_out(F.col("doc_id"))))
+    return language_model.score(docs, model).select(
+        F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity",
+    )
