@@ -31,7 +31,7 @@ from streamgraph.session import materialize, new_folder
 ORDER = 2
 #: Bytes of text for each shard, and most rows that a task holds back to add up.
 SHARD_BYTES = 24_000_000
-HELD_ROWS = 3_000_000
+HELD_ROWS = 1_200_000
 
 _BEGIN, _END = np.uint64(0x5BF03635D1D9E1B7), np.uint64(0x1F83D9ABFB41BD6B)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -86,10 +86,14 @@ _PARTS_ARROW = pa.schema([("kind", pa.string()), ("shard", pa.int32()), ("data",
 
 
 def _parts(kind: str, keys: np.ndarray, grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Sorted rows cut into shards, each a range of the keys."""
-    cuts = np.searchsorted(keys, _shard_starts(shards))
-    ends = np.concatenate((cuts[1:], [len(keys)]))
-    rows = [(kind, i, np.concatenate((grams[:, a:b], counts[:, a:b])).tobytes()) for i, (a, b) in enumerate(zip(cuts, ends)) if b > a]
+    """Sorted rows cut into shards, each a range of the keys. Inside a shard, rows
+    with the same first word stand together, which compresses well."""
+    cuts = np.append(np.searchsorted(keys, _shard_starts(shards)), len(keys))
+    rows = []
+    for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        if b > a:
+            whole = np.concatenate((grams[:, a:b], counts[:, a:b]))
+            rows.append((kind, shard, whole[:, np.argsort(whole[0])].tobytes()))
     return pa.RecordBatch.from_pylist([dict(zip(_PARTS_ARROW.names, row)) for row in rows], _PARTS_ARROW)
 
 
@@ -102,8 +106,9 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterat
     held = {"words": [], f"grams{order}": []}
 
     def merged(kind: str) -> tuple:
-        parts = held[kind]
-        return _add_up(*(np.concatenate([p[i] for p in parts], axis=-1) for i in range(3)))
+        columns = [np.concatenate(part, axis=-1) for part in zip(*held[kind])]
+        held[kind].clear()  # before the sums take as much memory again
+        return _add_up(*columns)
 
     for batch in batches:
         tokens, starts = _tokens(batch.column(0).to_pylist(), order)
@@ -134,6 +139,8 @@ def _save(folder: str, table: str, shard: int, **columns: np.ndarray) -> None:
     for name, values in columns.items():
         path = os.path.join(folder, f"{table}-{name}-{shard}.npy")
         draft = f"{path}.{uuid.uuid4().hex}"
+        if values.dtype == np.uint64 and name != "keys":
+            values = values.astype(np.min_scalar_type(values.max()))
         with open(draft, "wb") as file:
             np.save(file, values)
         os.replace(draft, path)
