@@ -30,8 +30,8 @@ from streamgraph.session import materialize, new_folder
 #: Words in the longest sequences.
 ORDER = 2
 #: Bytes of text for each shard, and most rows that a task holds back to add up.
-SHARD_BYTES = 24_000_000
-HELD_ROWS = 1_200_000
+SHARD_BYTES = 8_000_000
+HELD_ROWS = 1_000_000
 
 _BEGIN, _END = np.uint64(0x5BF03635D1D9E1B7), np.uint64(0x1F83D9ABFB41BD6B)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
