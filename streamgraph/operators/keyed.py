@@ -139,12 +139,14 @@ def latest_snapshots(
         F.explode(F.sequence(F.floor(F.col("idx") / blk), F.floor(F.col("end_idx") / blk))).alias("b"),
     ).repartition("key", "b")
     # The ticks meet the runs a block at a time, before the rows multiply.
+    # Ticks have no gaps in their numbers, so a run is a slice of its block.
     tick_blocks = ticks.groupBy(F.floor(F.col("idx") / blk).alias("b")).agg(
-        F.sort_array(F.collect_list(F.struct("idx", "bucket"))).alias("ticks")
+        F.transform(F.sort_array(F.collect_list(F.struct("idx", "bucket"))), lambda t: t["bucket"]).alias("ticks")
     )
-    in_run = lambda t: (t["idx"] >= F.col("idx")) & (t["idx"] <= F.col("end_idx"))
-    expanded = blocks.join(tick_blocks, "b").select("key", "value", F.explode(F.filter("ticks", in_run)).alias("tick"))
-    tick_start = F.timestamp_micros(F.col("tick.bucket") * F.lit(int(tick_seconds) * 1_000_000))
+    first = F.greatest(F.col("idx") - F.col("b") * blk, F.lit(0)).cast("int")
+    last = F.least(F.col("end_idx") - F.col("b") * blk, blk - 1).cast("int")
+    expanded = blocks.join(tick_blocks, "b").select("key", "value", F.explode(F.slice("ticks", first + 1, last - first + 1)).alias("tick"))
+    tick_start = F.timestamp_micros(F.col("tick") * F.lit(int(tick_seconds) * 1_000_000))
     return expanded.select(tick_start.alias("tick_start"), "key", "value")
 
 

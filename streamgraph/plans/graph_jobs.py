@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamgraph.functions import concat_text
 from streamgraph.operators import graph as G
+from streamgraph.operators.reach import audience_sizes, core_numbers, mutual_reach
 from streamgraph.session import materialize
 from streamgraph.sinks.files import write_quarantine
 from streamgraph.sinks.topics import print_rows
@@ -235,3 +236,21 @@ def page_rank_by_user_name(spark: SparkSession, data_dir: str) -> DataFrame:
     them: ``user_id, name, rank``."""
     ranks = G.page_ranks(parse_edge_list_file(spark, data_dir))
     return parse_user_file(spark, data_dir).join(ranks.withColumnRenamed("id", "user_id"), "user_id").select("user_id", "name", "rank")
+
+
+def follower_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user of the follower lines, how deep they sit in its densely linked
+    core: ``id, core``."""
+    return core_numbers(parse_edge_list_file(spark, data_dir))
+
+
+def mutual_reach_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of the follower lines who can all reach each other: ``id, group_id,
+    members``."""
+    return mutual_reach(parse_edge_list_file(spark, data_dir))
+
+
+def audience_within_three_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user of the follower lines, about how many others a post reaches when
+    followers pass it on twice: ``id, audience``."""
+    return audience_sizes(parse_edge_list_file(spark, data_dir), 3)
