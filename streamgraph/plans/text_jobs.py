@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamgraph.operators.aggregates import count_lines_by_term, token_counts
+from streamgraph.operators.phrases import find_phrases, write_index
 from streamgraph.operators.records import explode_tokens, filter_contains
+from streamgraph.session import new_folder
 from streamgraph.sinks.files import save_text_pairs
 from streamgraph.sources.tables import read_table
 from streamgraph.sources.text import read_lines
 
 DEFAULT_TERMS = ("dog", "good")
+DEFAULT_PHRASES = ("the dog", "ok good", "dog is good")
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -79,6 +82,15 @@ def characteristic_words_by_file(spark: SparkSession, data_dir: str) -> DataFram
     return characteristic_words(read_table(spark, data_dir, "corpus_lines"))
 
 
+def phrase_search(spark: SparkSession, data_dir: str, phrases=DEFAULT_PHRASES) -> DataFrame:
+    """Index the corpus lines and find each phrase in them: ``phrase, file_path,
+    line_no, word_no``. To search again, keep the index: see
+    :func:`~streamgraph.operators.phrases.find_phrases`."""
+    index = new_folder(spark, "word-index")
+    write_index(read_table(spark, data_dir, "corpus_lines"), index)
+    return find_phrases(spark, index, list(phrases))
+
+
 def run_word_count(spark: SparkSession, input_paths, output_path: str) -> DataFrame:
     """Count the words of text files and save ``(word,count)`` lines to a new folder."""
     counts = word_counts(read_lines(spark, input_paths).select("value"))

@@ -19,6 +19,9 @@ from streamgraph.functions import concat_text, split_keep_leading
 from streamgraph.operators.aggregates import sampled_match_estimate, token_counts
 from streamgraph.operators.records import distinct_records, explode_tokens, filter_contains, rewrite_values
 from streamgraph.operators.scans import running_aggregates
+from streamgraph.operators.sessions import sessions
+from streamgraph.operators.sketches import count_sketch, frequent_values, sliding_percentiles
+from streamgraph.operators.time_joins import close_in_time, latest_before
 from streamgraph.sinks.files import save_json_lines, write_quarantine
 from streamgraph.sources.tables import RECORD_SCHEMA, table_path
 from streamgraph.sources.topics import FileTopic, read_offset_range, read_records
@@ -290,19 +293,20 @@ def keys_spanning_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys_in_several_partitions(recs)
 
 
-def parse_measurements(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_measurements(records: DataFrame, keep: list[str] = ()) -> tuple[DataFrame, DataFrame]:
     """``(measurements, rejected)`` of records ``<host>, <metric>, <job>, <number>``.
 
     Spaces around the four fields and commas at the end don't matter. A
-    measurement has ``day`` (UTC), ``job``, ``metric`` and ``number``; a record of
-    any other form, a NULL value included, is rejected as it is.
+    measurement has the record's columns ``keep``, ``day`` (UTC), ``job``, ``metric``
+    and ``number``; a record of any other form, a NULL value included, is rejected
+    as it is.
     """
     fields = F.transform(split_keep_leading(F.col("value"), ","), lambda f: F.trim(f))
     fits = (F.size("_f") == 4) & ~F.array_contains("_f", "") & F.get("_f", F.lit(3)).rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
     parsed = records.withColumn("_f", fields).withColumn("_fits", F.coalesce(fits, F.lit(False)))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
     measured = parsed.where("_fits").select(
-        day.alias("day"), F.col("_f")[2].alias("job"), F.col("_f")[1].alias("metric"), F.col("_f")[3].cast("double").alias("number")
+        *keep, day.alias("day"), F.col("_f")[2].alias("job"), F.col("_f")[1].alias("metric"), F.col("_f")[3].cast("double").alias("number")
     )
     return measured, parsed.where("not _fits").drop("_f", "_fits")
 
@@ -393,3 +397,61 @@ def silences(records: DataFrame, limit_seconds: int = 6 * 3600) -> DataFrame:
 def silent_host_alerts(spark: SparkSession, data_dir: str, topic: str = METRICS) -> DataFrame:
     """Hosts of the metrics topic that fell silent for more than six hours."""
     return silences(read_records(spark, topic_dump(data_dir, "metric_records", topic)).select("key", "timestamp"))
+
+
+def chat_sessions(spark: SparkSession, data_dir: str, topic: str = CHAT, pause_seconds: int = 600) -> DataFrame:
+    """Each room's bursts of messages: ``key, session_start, session_end, messages``."""
+    recs = read_records(spark, topic_dump(data_dir, "chat_records", topic))
+    return sessions(distinct_records(recs, ["key", "timestamp"]), pause_seconds)
+
+
+def chat_words(records: DataFrame) -> DataFrame:
+    """``word``: the lower-cased, space-separated words of all values."""
+    return explode_tokens(records.select("value"), "value", " ", lower=True, token_col="word").where("word != ''")
+
+
+def frequent_chat_words(spark: SparkSession, data_dir: str, topic: str = CHAT, share: float = 1e-3) -> DataFrame:
+    """Words that make up ``share`` of the chat topic's words, with their
+    estimated numbers: ``word, count``."""
+    recs = distinct_records(read_records(spark, topic_dump(data_dir, "chat_records", topic)), ["value"])
+    return frequent_values(count_sketch(chat_words(recs), "word"), share, "word")
+
+
+def sliding_metric_percentiles(spark: SparkSession, data_dir: str, topic: str = METRICS) -> DataFrame:
+    """Per metric and 24 hours, from each full hour on: ``window_start, metric,
+    measurements, p50, p95, p99``."""
+    recs = distinct_records(read_records(spark, topic_dump(data_dir, "metric_records", topic)), ["value", "timestamp"])
+    return sliding_percentiles(parse_measurements(recs, ["timestamp"])[0])
+
+
+def temperature_at_reading(
+    spark: SparkSession, data_dir: str, host: str = "gw-ingest-00", metric: str = "temp_°C"
+) -> DataFrame:
+    """Every sensor reading with the temperature that ``host`` measured last before
+    it: the reading's columns, ``measured_at`` and ``temperature``."""
+    readings = distinct_records(read_records(spark, topic_dump(data_dir, "reading_records", READINGS)))
+    readings = readings.select("partition", "offset", "key", "value", "timestamp")
+    recs = read_records(spark, topic_dump(data_dir, "metric_records", METRICS)).where(F.col("key") == host)
+    measured, _ = parse_measurements(recs.where(F.col("value").contains(metric)), ["timestamp", "partition", "offset"])
+    facts = measured.where(F.col("metric") == metric).select("timestamp", "partition", "offset", "number")
+    found = latest_before(readings, facts, ["partition", "offset"])
+    return found.select(*readings.columns, F.col("fact.timestamp").alias("measured_at"), F.col("fact.number").alias("temperature"))
+
+
+def near_exceptions(metrics: DataFrame, readings: DataFrame, term: str = "Exception", seconds: int = 300) -> DataFrame:
+    """One row per record of ``metrics`` that contains ``term`` and reading at most
+    ``seconds`` from it; both hold each record once, and may be streams."""
+    exceptions = filter_contains(metrics, term).select(
+        F.col("partition").alias("exception_partition"), F.col("offset").alias("exception_offset"), F.col("key").alias("host"), F.col("timestamp").alias("exception_at")
+    )
+    read = readings.select(
+        F.col("partition").alias("reading_partition"), F.col("offset").alias("reading_offset"), F.col("key").alias("sensor"), "value", F.col("timestamp").alias("reading_at")
+    )
+    return close_in_time(exceptions, read, seconds, "exception_at", "reading_at")
+
+
+def readings_near_exception(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor readings within five minutes of an exception on any host."""
+    metrics = filter_contains(read_records(spark, topic_dump(data_dir, "metric_records", METRICS)), "Exception")
+    readings = read_records(spark, topic_dump(data_dir, "reading_records", READINGS))
+    return near_exceptions(distinct_records(metrics), distinct_records(readings))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamgraph.operators.keyed import latest_by_key, latest_snapshots, minimum_by_key, minimum_text_protocol, rejected_readings, valid_readings
 from streamgraph.operators.records import distinct_records
 from streamgraph.plans.keyed_jobs import smoothed_sensor_level
-from streamgraph.plans.topic_jobs import add_prefix_keyless, grep_records
+from streamgraph.plans.topic_jobs import add_prefix_keyless, chat_sessions, frequent_chat_words, grep_records, readings_near_exception
 from streamgraph.sinks.topics import drop_published, first_tried, publish_batch, with_origin
 from streamgraph.sources.tables import RECORD_SCHEMA
 from streamgraph.sources.topics import FileTopic
@@ -367,3 +367,39 @@ def test_silent_hosts_timers_survive_a_restart(spark, scratch):
     hour = lambda c: (F.unix_seconds(c) - int(start.timestamp())) / 3600
     found = spark.read.parquet(out).select("key", hour("last_seen"), hour("resumed_at")).collect()
     assert Counter(map(tuple, found)) == Counter([("a", 0.0, None), ("a", 0.0, 9.0)])
+
+
+def test_replayed_partial_counts_are_known(spark, scratch):
+    counts = spark.createDataFrame([(3, "a", 2), (3, "b/4", 1), (4, "a", 1)], "batch long, token string, count long")
+    named = with_origin(counts, scratch, ["batch", "token"])
+    left = drop_published(named, named.where("token = 'a' and batch = 3"))
+    assert sorted((r.batch, r.token) for r in left.collect()) == [(3, "b/4"), (4, "a")]
+
+
+def test_chat_sessions_and_frequent_words_across_restarts_equal_batch(spark, sf001, scratch):
+    pieces = split_by_offset(os.path.join(sf001, "chat_records.parquet"), "chat.lines")
+    src_dir = os.path.join(scratch, "src")
+    at = lambda name: os.path.join(scratch, name)
+    for i, piece in enumerate(pieces):  # each start drains one more file
+        stage(src_dir, piece, i)
+        source = FileTopic(src_dir)
+        drain(jobs.chat_sessions(spark, source, at("sessions"), at("cp1"), "available-now", 1))
+        drain(jobs.frequent_words(spark, source, at("words"), at("cp2"), "available-now", 1))
+    assert bag(jobs.read_chat_sessions(spark, at("sessions")).collect()) == bag(chat_sessions(spark, sf001).collect())
+    words = {r.word: r["count"] for r in jobs.read_frequent_words(spark, at("words")).collect()}
+    batch = {r.word: r["count"] for r in frequent_chat_words(spark, sf001).collect()}
+    total = sum(batch.values()) * 2  # about
+    assert words.keys() == batch.keys() and all(abs(words[w] - n) <= 2e-4 * total for w, n in batch.items())
+    assert len([f for f in os.listdir(at("words")) if f.startswith("version=")]) == 2
+
+
+def test_readings_near_exception_across_a_restart_equal_batch(spark, sf001, scratch):
+    folders = [os.path.join(scratch, name) for name in ("metrics", "readings")]
+    tables = [split_by_offset(os.path.join(sf001, f"{t}.parquet"), topic, 2) for t, topic in (("metric_records", "ops.metrics"), ("reading_records", "sensor.readings"))]
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    for i in range(2):
+        for folder, pieces in zip(folders, tables):
+            stage(folder, pieces[i], i)
+        drain(jobs.readings_near_exception(spark, *map(FileTopic, folders), out, cp, "available-now"))
+    columns = readings_near_exception(spark, sf001).columns
+    assert bag(spark.read.parquet(out).select(columns).collect()) == bag(readings_near_exception(spark, sf001).collect())
