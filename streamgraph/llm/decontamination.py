@@ -79,17 +79,35 @@ def _shared_words(part: Column, places: Column, item_words: Column) -> Column:
     return F.aggregate(known, start, next_row, lambda row: F.aggregate(row, F.lit(0), lambda n, v: n + BITS - F.bit_count(v)))
 
 
+def _short_passages(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``id, item_id, shared_words, item_words``: items shorter than a window, word
+    for word."""
+    sizes = sorted(r[0] for r in items.select(F.size("words")).distinct().collect())
+    words = F.col("words")
+    known = items.select("item_id", F.size("words").alias("item_words"), F.xxhash64("words").alias("run"))
+    none = F.array().cast("array<bigint>")
+
+    def runs(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - size + 1)
+        return F.when(F.size(words) >= size, F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, size)))).otherwise(none)
+
+    held = texts.select("id", _words(F.col("text")).alias("words"))
+    held = held.select("id", F.explode(F.array_distinct(F.concat(none, *map(runs, sizes)))).alias("run"))
+    return held.join(known, "run").select("id", "item_id", F.col("item_words").alias("shared_words"), "item_words")
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``id, item_id, shared_words, item_words``: the items that a text holds.
 
     An item counts if, around a shared window, at least ``MIN_WORDS`` and
     ``MIN_SHARE`` of its words stand in the text in their order (of an item
     with fewer than MIN_WORDS + 2 words, all but two). Case, punctuation and
-    white space don't matter; words may be replaced, inserted or missing. Null
-    and empty texts hold nothing; items shorter than a window are not searched
-    for. Rows that share an id count as one document; other columns are ignored.
+    white space don't matter; words may be replaced, inserted or missing. Items
+    shorter than a window count where all their words follow one another. Null
+    and empty texts hold nothing. Rows that share an id count as one document; other columns are ignored.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), _words(F.col(item_text_col)).alias("words"))
+    short = items.where(F.size("words").between(1, WINDOW - 1)).distinct()
     items = items.where(F.size("words") >= WINDOW).withColumn("version", F.xxhash64("words")).distinct()
     size = items.agg(F.sum(F.size("words"))).first()[0] or 0
     known = _seeds(items.withColumn("item_words", F.size("words")), "item_id", "version", "item_words").withColumnRenamed("at", "item_at")
@@ -109,7 +127,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     parts = again.select("id", "words", F.explode("hits").alias("hit")).select("id", "hit.item_id", "hit.version", part.alias("part"))
     judged = parts.join(places, ["item_id", "version"]).select("id", "item_id", _shared_words(F.col("part"), F.col("places"), F.col("item_words")).alias("shared_words"), "item_words")
     enough = (F.col("shared_words") >= F.least(F.lit(MIN_WORDS), F.col("item_words") - 2)) & (F.col("shared_words") >= MIN_SHARE * F.col("item_words"))
-    best = judged.where(enough).groupBy("id", "item_id").agg(F.max(F.struct("shared_words", "item_words")).alias("best"))
+    found = judged.where(enough).unionByName(_short_passages(texts, short))
+    best = found.groupBy("id", "item_id").agg(F.max(F.struct("shared_words", "item_words")).alias("best"))
     return best.select("id", "item_id", "best.shared_words", "best.item_words")
 
 

@@ -27,9 +27,6 @@ MIN_WORDS = 20
 MAX_REPEATED = 0.30
 #: Labelled documents that a rule list is learned from, at most.
 MAX_LABELLED = 20_000
-#: Conditions of a rule and rules of a list, at most.
-MAX_CONDITIONS = 4
-MAX_RULES = 12
 #: The least precision of a rule, and of rejected documents it must cover.
 MIN_PRECISION = 0.95
 MIN_COVERED = 5
@@ -160,11 +157,7 @@ def _best_condition(x: np.ndarray, y: np.ndarray) -> tuple[float, Condition] | N
 
 def _grow(x: np.ndarray, y: np.ndarray) -> Rule:
     rule: Rule = []
-    while len(rule) < MAX_CONDITIONS:
-        hit = _covers(rule, x)
-        found = _best_condition(x[hit], y[hit])
-        if found is None:
-            break
+    while found := _best_condition(x[hit := _covers(rule, x)], y[hit]):  # each covers fewer rows
         rule.append(found[1])
     return rule
 
@@ -180,7 +173,7 @@ def learn_rules(x: np.ndarray, y: np.ndarray) -> list[Rule]:
     last = np.arange(len(y)) % 3 == 2
     rules: list[Rule] = []
     left = np.ones(len(y), dtype=bool)
-    while len(rules) < MAX_RULES and y[left & ~last].sum() >= MIN_COVERED:
+    while y[left & ~last].sum() >= MIN_COVERED:
         rule = _grow(x[left & ~last], y[left & ~last])
         check_x, check_y = x[left & last], y[left & last]
         worth = lambda r: (_precision(r, check_x, check_y)[0] >= MIN_PRECISION, _precision(r, check_x, check_y)[1], -len(r))

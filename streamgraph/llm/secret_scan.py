@@ -5,10 +5,11 @@ A token's encoding (hexadecimal, base 32 or base 64) is inferred from its
 characters, which become numbers. Three tests ask whether these could be
 uniform and independent: chi-squared over sixteen equal parts of the alphabet,
 the number of runs above and below its middle, and the correlation of
-neighbours. A token that passes is weighed against writing: the same
-chi-squared value is compared with what identifiers made of words reach at
-that length, so short tokens give weak evidence. The resulting p-values of a
-text's tokens go through the Benjamini-Hochberg procedure, which bounds the
+neighbours. A token that passes is weighed against writing: identifiers made of
+words change less often between capitals, small letters and digits, use the
+alphabet less evenly, and their neighbours are more alike. How far a token is from
+them in all three adds up, the more the longer it is. The resulting p-values of
+a text's tokens go through the Benjamini-Hochberg procedure, which bounds the
 expected share of false reports.
 """
 
@@ -42,14 +43,21 @@ ALPHABETS = {
     "^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+#: Classes of characters that writing keeps together.
+CLASSES = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", "+/")
 #: Parts of the alphabet that the chi-squared test counts.
 PARTS = 16
 #: A token is no longer taken for random if a test's z-score passes this.
 MAX_Z = 3.1
-#: Chi-squared excess per character of identifiers made of words and numbers.
-WRITING_EXCESS = 1.1
+#: Mean and spread of identifiers in program code, measured on 3,000 of them: runs of
+#: one class of characters, as a share of those in a random token (the spread falls
+#: with the square root of the length), chi-squared excess per character, and z-score
+#: of the neighbours' correlation. The weights are those of the evidence.
+WRITING = {"runs": (0.48, 0.67, 1.0), "excess": (0.95, 0.65, 0.45), "serial": (2.2, 1.6, 0.25)}
+#: Spread of the weighted sum over such identifiers, at its upper end.
+WRITING_SPREAD = 1.2
 #: Share of false reports among a text's reported random tokens.
-FALSE_DISCOVERY_RATE = 0.01
+FALSE_DISCOVERY_RATE = 0.2
 _SCORED = "array<struct<kind:string,start:int,end:int,value:string,p:double>>"
 
 
@@ -69,6 +77,11 @@ def writing_p_value(token: Column) -> Column:
     symbols = F.filter(F.split(plain, ""), lambda c: c != "")
     places = F.transform(F.array(alphabet), lambda a: F.transform(symbols, lambda c: (F.instr(a, c) - 0.5) / F.length(a)))
 
+    classes = F.translate(plain, "".join(CLASSES), "".join(str(i) * len(c) for i, c in enumerate(CLASSES)))
+    changes_seen = F.length(F.regexp_replace(classes, r"(.)\1*", "$1")) - 1
+    share = lambda letters: 1 - sum((len(set(letters) & set(c)) / len(letters)) ** 2 for c in CLASSES)
+    changes_due = F.element_at(F.create_map(*[F.lit(x) for a in ALPHABETS.values() for x in (a, share(a))]), alphabet)
+
     def judge(u: Column) -> Column:
         n = F.size(u).cast("double")
         counts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda k: F.size(F.filter(u, lambda x: F.floor(x * PARTS) == k)))
@@ -81,9 +94,10 @@ def writing_p_value(token: Column) -> Column:
         serial = F.aggregate(pairs, F.lit(0.0), lambda t, p: t + (p["a"] - 0.5) * (p["b"] - 0.5))
         serial_z = F.abs(serial) * 12 / F.sqrt(n - 1)
         random = (uniform_z <= MAX_Z) & (runs_z <= MAX_Z) & (serial_z <= MAX_Z)
-        excess = WRITING_EXCESS * n
-        writing_z = (chi2 - (PARTS - 1) - excess) / F.sqrt(2.0 * (PARTS - 1) + 4 * excess)
-        return F.when(random, _normal_below(writing_z)).otherwise(1.0)
+        (runs, runs_spread, a), (excess, excess_spread, b), (serial_mean, serial_spread, c) = WRITING.values()
+        unlike = a * (changes_seen / (changes_due * (n - 1)) - runs) * F.sqrt(n) / runs_spread
+        unlike += b * (excess - (chi2 - (PARTS - 1)) / n) / excess_spread + c * (serial_mean - serial_z) / serial_spread
+        return F.when(random, _normal_below(-unlike / WRITING_SPREAD)).otherwise(1.0)
 
     return F.element_at(F.transform(places, judge), 1)
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,value:string,before:string>"
 FOUND = "struct<start:int,end:int,value:string,score:double>"
+#: Matches whose spans are listed before they join the others. Each step copies the
+#: list that it adds to, so one list for all would take a time that grows with its square.
+CHUNK = 256
 #: Characters of text before a match that are kept to judge its context.
 CONTEXT_CHARS = 48
 
@@ -26,11 +29,6 @@ def match_spans(text: Column, pattern: str, accept: Callable[[Column], Column])
 
     def walk(found: Column) -> Column:
         pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"))
-        start = F.struct(
-            F.lit(0).alias("at"),
-            F.lit("").alias("before"),
-            F.array().cast(f"array<{SPAN}>").alias("spans"),
-        )
 
         def step(state: Column, pair: Column) -> Column:
             hit = pair["hit"]
@@ -41,7 +39,15 @@ def match_spans(text: Column, pattern: str, accept: Callable[[Column], Column])
             kept = F.when(hit.isNotNull() & accept(hit), F.array_append(state["spans"], span)).otherwise(state["spans"])
             return F.struct(end.alias("at"), before.alias("before"), kept.alias("spans"))
 
-        return F.aggregate(pairs, start, step, lambda state: state["spans"])
+        def step_chunk(state: Column, chunk: Column) -> Column:
+            begin = F.struct(state["at"].alias("at"), state["before"].alias("before"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+            join = lambda end: F.struct(end["at"].alias("at"), end["before"].alias("before"), F.array_append(state["chunks"], end["spans"]).alias("chunks"))
+            return F.aggregate(chunk, begin, step, join)
+
+        chunks = lambda all_: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / CHUNK).cast("int")), lambda k: F.slice(all_, k * CHUNK + 1, F.lit(CHUNK)))
+        cut = F.element_at(F.transform(F.array(pairs), chunks), 1)
+        none = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<array<{SPAN}>>").alias("chunks"))
+        return F.aggregate(cut, none, step_chunk, lambda state: F.flatten(state["chunks"]))
 
     # the lambda's variable holds the matches, so they are searched for once
     found = F.transform(F.array(matches), lambda m: F.when(F.size(m) > 0, walk(m)))

@@ -10,6 +10,7 @@ alone. The insults themselves, words and word beginnings, are learned too.
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,9 +24,6 @@ from streamgraph.llm.batches import map_texts
 
 #: Labelled documents that the grammar is fitted to, at most.
 MAX_LABELLED = 20_000
-#: Learned insults, at most, and candidates looked at.
-MAX_TERMS = 200
-MAX_CANDIDATES = 2_000
 #: Least share of a term's labelled documents that are toxic.
 MIN_TERM_PRECISION = 0.9
 #: A score from here on counts as toxic.
@@ -140,18 +138,27 @@ def _choose_insults(owned: dict[int, list[str]], precision: dict[str, float], le
         for term in terms:
             holders.setdefault(term, []).append(doc)
     chosen: list[str] = []
+    stems, beginnings = set(), set()  # of the chosen terms; words too short for a stem are related to no other
+    beginnings_of = lambda stem: {stem[:n] for n in range(STEM_CHARS[0], len(stem) + 1)}
     worth = lambda t: (round(sum(weight[d] for d in holders[t]) * precision[t] ** 10, 6), len(t), t)
-    while holders and len(chosen) < MAX_TERMS:
-        term = max(holders, key=worth)
-        docs = holders.pop(term)
-        if sum(weight[d] for d in docs) < least:
+    # terms only lose worth, so one that is still first when it is weighed anew is the best
+    waiting = sorted((worth(t) for t in holders))
+    while waiting:
+        known = waiting.pop()
+        term = known[-1]
+        stem = term.rstrip("*")
+        if stem in beginnings or beginnings_of(stem) & stems:
+            continue
+        now = worth(term)
+        if now != known:
+            bisect.insort(waiting, now)
+            continue
+        if sum(weight[d] for d in holders[term]) < least:
             break
         chosen.append(term)
-        stem = term.rstrip("*")
-        # words too short for a stem are related to no other
-        related = lambda t: min(len(stem), len(t.rstrip("*"))) >= STEM_CHARS[0] and (t.startswith(stem) or stem.startswith(t.rstrip("*")))
-        holders = {t: d for t, d in holders.items() if not related(t)}
-        for d in docs:
+        stems.add(stem)
+        beginnings |= beginnings_of(stem)
+        for d in holders[term]:
             weight[d] /= 2
     return tuple(chosen)
 
@@ -175,7 +182,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     toxic = F.sum("label")
     counted = held.groupBy("term").agg(toxic.alias("toxic"), F.count("*").alias("docs"))
     likely = counted.where((F.col("toxic") >= 3) & (F.col("toxic") >= MIN_TERM_PRECISION * F.col("docs")))
-    best = likely.orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).collect()
+    best = likely.collect()  # words of the labelled sample, so bounded with it
     precision = {r.term: r.toxic / r.docs for r in best}
 
     def incidence(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

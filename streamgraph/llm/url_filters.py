@@ -19,7 +19,7 @@ from streamgraph.session import materialize
 #: Rule sets up to this many rules are sent to all executors.
 MAX_BROADCAST_RULES = 1_000_000
 #: Query parameters that don't change what a page shows.
-TRACKING = r"(?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*"
+TRACKING = r"(?<=[?&])(?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\??[^#]*)"
@@ -91,8 +91,9 @@ def links_in_pages(pages: DataFrame, url_col: str = "url", html_col: str = "html
     within = lambda word, pattern: F.when(F.contains(F.lower(html), F.lit(word)), F.regexp_extract(html, pattern, 1))
     found = pages.select(url.alias("source"), html.alias("html"), F.explode(F.array(within("canonical", _CANONICAL), within("refresh", _REFRESH))).alias("target")).where("target != ''")
     base = F.regexp_extract("html", _BASE, 1)
+    target = F.regexp_replace("target", "(?i)&(?:amp|#38|#x26);", "&")
     start = F.when(base != "", resolve(base, F.col("source"))).otherwise(F.col("source"))
-    return found.select("source", resolve(F.col("target"), start).alias("target")).where(F.col("target").rlike(_SCHEME + "//"))
+    return found.select("source", resolve(target, start).alias("target")).where(F.col("target").rlike(_SCHEME + "//"))
 
 
 def _apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
