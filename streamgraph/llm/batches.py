@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 SLICE_CHARS = 4_000_000
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows whose ``column`` holds about SLICE_CHARS."""
+def slices(batch: pa.RecordBatch, column: str, chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose ``column`` holds about ``chars``."""
     if batch.num_rows == 0:
         return
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start, total = 0, 0
     for i, length in enumerate(lengths):
-        if i > start and total + length > SLICE_CHARS:
+        if i > start and total + length > chars:
             yield batch.slice(start, i - start)
             start, total = i, 0
         total += int(length)

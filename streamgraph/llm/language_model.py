@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamgraph.llm.batches import map_texts, slices
+from streamgraph.llm.batches import slices
 from streamgraph.llm.shingles import mix, word_hashes
 from streamgraph.session import materialize, new_folder
 
@@ -31,7 +31,9 @@ from streamgraph.session import materialize, new_folder
 ORDER = 2
 #: Bytes of text for each shard, and most rows that a task holds back to add up.
 SHARD_BYTES = 8_000_000
-HELD_ROWS = 1_000_000
+HELD_ROWS = 700_000
+#: Characters of text that a task turns into hashes at once.
+SLICE_CHARS = 1_000_000
 
 _BEGIN, _END = np.uint64(0x5BF03635D1D9E1B7), np.uint64(0x1F83D9ABFB41BD6B)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -227,7 +229,7 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Langua
     model = new_folder(spark, "language-model")
     folder = _mounted(model)
     os.makedirs(folder, exist_ok=True)
-    count = lambda batches: _count((part for batch in batches for part in slices(batch, "text")), order, shards)
+    count = lambda batches: _count((part for batch in batches for part in slices(batch, "text", SLICE_CHARS)), order, shards)
     parts = texts.mapInArrow(count, _PARTS)
     stats, contexts = {}, []
     for level in range(order, 0, -1):
@@ -320,12 +322,12 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
     token, its end. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    scorer: list[_Scorer] = []
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if not scorer:  # in the worker, where it stays for the whole task
-            scorer.append(_Scorer(model))
-        return scorer[0].batch(batch)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(model)  # its files are unmapped when the task ends
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_CHARS):
+                yield from scorer.batch(part)
 
     out = f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double, perplexity double"
-    return map_texts(rows, "text", run, out)
+    return rows.mapInArrow(run, out)
