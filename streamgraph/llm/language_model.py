@@ -30,8 +30,8 @@ from streamgraph.session import materialize, new_folder
 #: Words in the longest sequences.
 ORDER = 2
 #: Bytes of text for each shard, and most rows that a task holds back to add up.
-SHARD_BYTES = 8_000_000
-HELD_ROWS = 700_000
+SHARD_BYTES = 16_000_000
+HELD_ROWS = 1_200_000
 #: Characters of text that a task turns into hashes at once.
 SLICE_CHARS = 1_000_000
 
