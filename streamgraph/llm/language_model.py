@@ -31,7 +31,7 @@ from streamgraph.session import materialize, new_folder
 ORDER = 2
 #: Bytes of text for each shard, and most rows that a task holds back to add up.
 SHARD_BYTES = 16_000_000
-HELD_ROWS = 1_200_000
+HELD_ROWS = 700_000
 #: Characters of text that a task turns into hashes at once.
 SLICE_CHARS = 1_000_000
 
@@ -82,11 +82,20 @@ def _grams(tokens: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
 
 
 # Tables on their way to a shard: ``kind`` names the table, ``data`` holds the word
-# hashes and the counts, one after another.
+# hashes and the counts, one after another and compressed.
 _PARTS = "kind string, shard int, data binary"
 _PARTS_ARROW = pa.schema([("kind", pa.string()), ("shard", pa.int32()), ("data", pa.binary())])
 
 
+def _packed(rows: np.ndarray) -> bytes:
+    return rows.nbytes.to_bytes(8, "little") + pa.compress(rows.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, columns: int) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(memoryview(data)[8:], size, "zstd"), dtype=np.uint64).reshape(columns, -1)
+
+
 def _parts(kind: str, keys: np.ndarray, grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """Sorted rows cut into shards, each a range of the keys. Inside a shard, rows
     with the same first word stand together, which compresses well."""
@@ -95,7 +104,7 @@ def _parts(kind: str, keys: np.ndarray, grams: np.ndarray, counts: np.ndarray, s
     for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
         if b > a:
             whole = np.concatenate((grams[:, a:b], counts[:, a:b]))
-            rows.append((kind, shard, whole[:, np.argsort(whole[0])].tobytes()))
+            rows.append((kind, shard, _packed(whole[:, np.argsort(whole[0])])))
     return pa.RecordBatch.from_pylist([dict(zip(_PARTS_ARROW.names, row)) for row in rows], _PARTS_ARROW)
 
 
@@ -129,7 +138,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterat
 
 def _summed(parts: pa.Table, words: int, counts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All parts of one shard as one sorted table."""
-    arrays = [np.frombuffer(d, dtype=np.uint64).reshape(words + counts, -1) for d in parts.column("data").to_pylist()]
+    arrays = [_unpacked(d, words + counts) for d in parts.column("data").to_pylist()]
     whole = np.concatenate(arrays, axis=1)
     del arrays
     return _add_up(_keys(whole[:words]), whole[:words], whole[words:])
