@@ -12,7 +12,7 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgraph.operators.components import connected_components
@@ -281,6 +281,25 @@ def distances(links: DataFrame, start: int) -> DataFrame:
             return spark.read.schema("id long, distance long").parquet(folder)
 
 
+def follow_suggestions(edges: DataFrame, places: int = 10) -> DataFrame:
+    """``user_id, place, suggested_id, via``: per ``src``, the ids followed by most
+    of those that it follows, at most ``places`` of them.
+
+    ``via`` is their number; equal ones go by the smaller id. Nobody is suggested
+    to themselves or to someone who follows them already. Repeated edges count
+    once and self-loops not at all. Ways over a middle id are counted before they
+    are shuffled, and each task ranks its own candidates first.
+    """
+    follows = materialize(edges.where("src != dst").select("src", "dst").distinct(), "follows")
+    further = follows.select(F.col("src").alias("dst"), F.col("dst").alias("suggested_id"))
+    ways = follows.join(further, "dst").where("src != suggested_id").select("src", "suggested_id", F.lit(False).alias("known"))
+    known = follows.select("src", F.col("dst").alias("suggested_id"), F.lit(True).alias("known"))
+    counts = ways.unionByName(known).groupBy(F.col("src").alias("user_id"), "suggested_id").agg(F.count(F.lit(1)).alias("via"), F.max("known").alias("known"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("via"), "suggested_id")
+    ranked = counts.where("not known").withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+    return ranked.select("user_id", "place", "suggested_id", "via")
+
+
 def page_ranks(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """``id, rank`` per edge endpoint: ``1 - damping`` plus ``damping`` times what
     its sources pass on, each its rank divided by its outgoing edges.

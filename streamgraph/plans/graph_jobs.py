@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamgraph.functions import concat_text
 from streamgraph.operators import graph as G
+from streamgraph.operators.communities import communities
 from streamgraph.operators.reach import audience_sizes, core_numbers, mutual_reach
 from streamgraph.session import materialize
 from streamgraph.sinks.files import write_quarantine
@@ -254,3 +255,15 @@ def audience_within_three_steps(spark: SparkSession, data_dir: str) -> DataFrame
     """Per user of the follower lines, about how many others a post reaches when
     followers pass it on twice: ``id, audience``."""
     return audience_sizes(parse_edge_list_file(spark, data_dir), 3)
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten others for each user of the follower lines to follow, because
+    those they follow do: ``user_id, place, suggested_id, via``."""
+    return G.follow_suggestions(parse_edge_list_file(spark, data_dir))
+
+
+def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People of the relations graph in communities with many links inside and few
+    between them: ``id, community_id, members``."""
+    return communities(read_table(spark, data_dir, "relations"))
