@@ -376,22 +376,34 @@ def trending_chat_words(spark: SparkSession, data_dir: str, topic: str = CHAT) -
     return trending_words(distinct_records(recs, ["value", "timestamp"]))
 
 
+def activity(records: DataFrame, limit_seconds: int = 6 * 3600) -> DataFrame:
+    """``key, stretch, first, last``: a key's first and last timestamps, in
+    microseconds, in each stretch of ``limit_seconds`` in which it sent something.
+
+    No longer silence fits inside a stretch, so this is all that is compared.
+    """
+    at = F.unix_micros("timestamp")
+    stretch = F.floor(at / (int(limit_seconds) * 1_000_000)).alias("stretch")
+    return records.groupBy("key", stretch).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+
+
+def silences_between(active: DataFrame, end: int | None, limit_seconds: int = 6 * 3600) -> DataFrame:
+    """The silences of :func:`silences` from the rows of :func:`activity` and the
+    topic's latest timestamp in microseconds."""
+    following = F.lead("first").over(Window.partitionBy("key").orderBy("stretch"))
+    silent = F.coalesce("next", F.lit(end)) - F.col("last") > int(limit_seconds) * 1_000_000
+    gaps = active.where("key is not null").withColumn("next", following).where(silent)
+    return gaps.select("key", F.timestamp_micros("last").alias("last_seen"), F.timestamp_micros("next").alias("resumed_at"))
+
+
 def silences(records: DataFrame, limit_seconds: int = 6 * 3600) -> DataFrame:
     """Spans of more than ``limit_seconds`` in which a key sent nothing:
     ``key, last_seen, resumed_at``, the last NULL if it is silent to the end.
 
     The end is the latest timestamp of all ``records``, null keys included.
-    No silence fits inside a stretch of ``limit_seconds``, so a key's first and
-    last timestamps in each such stretch are all that is compared.
     """
-    at = F.unix_micros("timestamp")
-    limit = int(limit_seconds) * 1_000_000
-    stretch = F.floor(at / limit).alias("stretch")
-    end = records.agg(F.max(at)).first()[0]
-    active = records.where("key is not null").groupBy("key", stretch).agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    following = F.lead("first").over(Window.partitionBy("key").orderBy("stretch"))
-    gaps = active.withColumn("next", following).where(F.coalesce("next", F.lit(end)) - F.col("last") > limit)
-    return gaps.select("key", F.timestamp_micros("last").alias("last_seen"), F.timestamp_micros("next").alias("resumed_at"))
+    end = records.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    return silences_between(activity(records.where("key is not null"), limit_seconds), end, limit_seconds)
 
 
 def silent_host_alerts(spark: SparkSession, data_dir: str, topic: str = METRICS) -> DataFrame:

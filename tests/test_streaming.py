@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamgraph.operators.keyed import latest_by_key, latest_snapshots, minimum_by_key, minimum_text_protocol, rejected_readings, valid_readings
 from streamgraph.operators.records import distinct_records
 from streamgraph.plans.keyed_jobs import smoothed_sensor_level
-from streamgraph.plans.topic_jobs import add_prefix_keyless, chat_sessions, frequent_chat_words, grep_records, readings_near_exception
+from streamgraph.plans.topic_jobs import add_prefix_keyless, chat_sessions, frequent_chat_words, grep_records, readings_near_exception, silent_host_alerts
 from streamgraph.sinks.topics import drop_published, first_tried, publish_batch, with_origin
 from streamgraph.sources.tables import RECORD_SCHEMA
 from streamgraph.sources.topics import FileTopic
@@ -369,6 +369,27 @@ def test_silent_hosts_timers_survive_a_restart(spark, scratch):
     assert Counter(map(tuple, found)) == Counter([("a", 0.0, None), ("a", 0.0, 9.0)])
 
 
+def test_silences_follow_late_and_keyless_records(spark, sf001, scratch):
+    src_dir, table, cp = (os.path.join(scratch, x) for x in ("src", "table", "cp"))
+    pieces = split_by_offset(os.path.join(sf001, "metric_records.parquet"), "ops.metrics")
+    for i, piece in enumerate(reversed(pieces)):  # the newest records come first
+        stage(src_dir, piece, i)
+        drain(jobs.host_activity(spark, FileTopic(src_dir), table, cp, "available-now", 1))
+    want = bag(silent_host_alerts(spark, sf001).collect())
+    assert bag(jobs.read_silent_hosts(spark, table).collect()) == want and want
+
+    hours = lambda h: datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(hours=h)
+    src_dir, table, cp = (os.path.join(scratch, x) for x in ("src2", "table2", "cp2"))
+    found = []
+    for i, (key, hour) in enumerate([("a", 0), (None, 20), ("a", 13), ("a", 6)]):
+        spark.createDataFrame([(key, "x", "t", 0, i, hours(hour))], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(src_dir)
+        drain(jobs.host_activity(spark, FileTopic(src_dir), table, cp, "available-now"))
+        rows = jobs.read_silent_hosts(spark, table).selectExpr("unix_seconds(last_seen) a", "unix_seconds(resumed_at) b").collect()
+        start = int(hours(0).timestamp())
+        found.append(sorted((((r.a - start) // 3600), r.b and (r.b - start) // 3600) for r in rows))
+    assert found == [[], [(0, None)], [(0, 13), (13, None)], [(6, 13), (13, None)]]
+
+
 def test_replayed_partial_counts_are_known(spark, scratch):
     counts = spark.createDataFrame([(3, "a", 2), (3, "b/4", 1), (4, "a", 1)], "batch long, token string, count long")
     named = with_origin(counts, scratch, ["batch", "token"])
