@@ -16,6 +16,7 @@ from streamgraph.functions import concat_text
 from streamgraph.operators import graph as G
 from streamgraph.operators.communities import communities
 from streamgraph.operators.reach import audience_sizes, core_numbers, mutual_reach
+from streamgraph.operators.suggestions import follow_suggestions as suggest_follows
 from streamgraph.session import materialize
 from streamgraph.sinks.files import write_quarantine
 from streamgraph.sinks.topics import print_rows
@@ -260,7 +261,7 @@ def audience_within_three_steps(spark: SparkSession, data_dir: str) -> DataFrame
 def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten others for each user of the follower lines to follow, because
     those they follow do: ``user_id, place, suggested_id, via``."""
-    return G.follow_suggestions(parse_edge_list_file(spark, data_dir))
+    return suggest_follows(parse_edge_list_file(spark, data_dir))
 
 
 def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
