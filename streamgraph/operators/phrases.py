@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgraph.functions import lower_unicode, split_keep_leading
-from streamgraph.operators.records import explode_tokens
+from streamgraph.operators.records import explode_tokens, spread_rows
 from streamgraph.operators.scans import running_aggregates
 
 #: Folders that the words of an index are dealt to by their hash.
@@ -53,7 +53,8 @@ def find_phrases(spark: SparkSession, index: str, phrases: list[str]) -> DataFra
         sizes[row.phrase] = sizes.get(row.phrase, 0) + 1
     asked = spark.createDataFrame([(*w, sizes[w[0]]) for w in wanted], "phrase string, nth int, word string, words int")
     places = spark.read.parquet(index).where(F.col("bucket").isin({r.bucket for r in listed}) & F.col("word").isin({r.word for r in listed}))
-    votes = places.join(asked, "word").groupBy("phrase", "words", "file_path", (F.col("place") - F.col("nth")).alias("place")).agg(
-        F.count(F.lit(1)).alias("votes"), F.max(F.when(F.col("nth") == 0, F.struct("line_no", "word_no"))).alias("first")
-    )
-    return votes.where("votes = words").select("phrase", "file_path", "first.line_no", "first.word_no")
+    at = (F.col("place") - F.col("nth")).alias("place")
+    votes = spread_rows(places.join(F.broadcast(asked), "word").select("phrase", "words", "file_path", at, "nth", "line_no", "word_no"), "file_path", "place")
+    first = lambda column: F.max(F.when(F.col("nth") == 0, F.col(column))).alias(column)  # of one word, as a place has one
+    found = votes.groupBy("phrase", "words", "file_path", "place").agg(F.count(F.lit(1)).alias("votes"), first("line_no"), first("word_no"))
+    return found.where("votes = words").select("phrase", "file_path", "line_no", "word_no")
