@@ -1,7 +1,9 @@
 """Addresses, pages and archives on small, invented rows."""
 
 import hashlib
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamgraph.llm import html_text, url_filters, warc
@@ -71,6 +73,33 @@ def test_copies_of_an_unmarked_page_keep_their_text(spark):
     assert sorted((r.id, r.text) for r in found) == list(enumerate(texts))
 
 
+@pytest.mark.parametrize("parts", [1, 7, 60])
+def test_repeats_are_those_of_a_plain_count(spark, monkeypatch, parts):
+    monkeypatch.setattr(html_text, "PIECE_WORDS", 9)
+    draw = random.Random(parts)
+    phrases = [[f"f{n}w{i}" for i in range(draw.randint(10, 16))] for n in range(6)]
+    texts = [(row, row // 2, draw.choice("ab"), [w for _ in range(5) for w in (*draw.choice(phrases), f"own{row}")]) for row in range(40)]
+    texts += [(40, 40, "a", ["short"]), (41, 41, "b", [])]
+    places = {}
+    for row, page, host, words in texts:
+        for at in range(len(words) - html_text.REPEAT_WORDS + 1):
+            places.setdefault((host, *words[at : at + html_text.REPEAT_WORDS]), []).append((page, row, at + 1))
+    expected = {(row, at) for same in places.values() if len({p for p, _, _ in same}) >= html_text.REPEAT_PAGES for _, row, at in same}
+    pages = spark.createDataFrame(texts, "row long, page long, host string, words array<string>")
+    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        suffixes = html_text._suffix_array(pages).select("suffix").collect()
+        found = html_text.repeated_words(pages).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [r.suffix for r in suffixes] == sorted(r.suffix for r in suffixes)
+    assert expected and {(r.row, at) for r in found for at in r.starts} == expected
+
+
 def test_archives_round_trip(spark):
     rows = [(5, "http://a\r\nb", "é😀" * 90_000), (2, "u", "x" * 100), (3, None, "x" * 100), (4, "u", None), (8, "u", "short"), (9, "u", "short"), (11, "q", "WARC/1.1\r\n\r\n" * 9000), (11, "q", "WARC/1.1\r\n\r\n" * 9000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit(1))
